@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 
 from poolscope.functions.columns import horizon_label
 from poolscope.operators import analysis as A
+from poolscope.operators import checks as C
+from poolscope.operators import dimensions as D
+from poolscope.operators import reports as R
+from poolscope.operators import snapshot as S
+from poolscope.plans import load as L
+from poolscope.plans.store import Store, store_columns
+from poolscope.session import fresh_folder
+from poolscope.sources import pages as P
 from poolscope.sources.tables import read_table
 
 
@@ -86,3 +94,290 @@ def adjusted_fee_yield(spark: SparkSession, folder: str) -> DataFrame:
 def horizon_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The seven analysis horizons and their labels in metric column names."""
     return A.horizon_labels(spark)
+
+
+# ---- snapshots from landed rows and raw pages ---------------------------------------
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "pool_snapshots")
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "api_pages")
+
+
+def snapshot_from_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated, active, deduplicated snapshot of the landed pool rows."""
+    return S.snapshot(_landed(spark, folder))
+
+
+def snapshot_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated, active, deduplicated snapshot parsed from raw page bodies."""
+    return S.snapshot(P.pool_rows(_pages(spark, folder)))
+
+
+def rejected_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable pages and invalid pool objects, each with a reason."""
+    pages = _pages(spark, folder)
+    return P.bad_pages(pages).unionByName(S.rejects(P.pool_rows(pages), distinct=False))
+
+
+def parse_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listed pool object of the raw pages, unfiltered."""
+    return P.parse_pages(_pages(spark, folder))
+
+
+def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, the wave where paging stops and why."""
+    return P.page_cutoff(_pages(spark, folder))
+
+
+def active_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows of pools that traded in the last 24 hours."""
+    return S.active_pairs(_landed(spark, folder))
+
+
+def first_per_address(spark: SparkSession, folder: str) -> DataFrame:
+    """The first active listing per poll and address."""
+    return S.first_per_address(_landed(spark, folder))
+
+
+def split_pair_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pool names split at the last hyphen."""
+    return S.split_pair_names(_landed(spark, folder))
+
+
+def poll_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed poll: pages, listed rows, rejects, active pools, duplicate listings."""
+    return R.poll_counts(_landed(spark, folder))
+
+
+def duplicate_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw pages that landed more than once."""
+    return C.duplicate_pages(_pages(spark, folder))
+
+
+# ---- dimensions ---------------------------------------------------------------------
+
+def _snap(spark: SparkSession, folder: str) -> DataFrame:
+    return S.snapshot(_landed(spark, folder))
+
+
+def _tokens(spark, folder):
+    return read_table(spark, folder, "tokens")
+
+
+def _pairs(spark, folder):
+    return read_table(spark, folder, "pairs")
+
+
+def token_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct (mint, symbol) offered by the snapshots."""
+    return D.token_candidates(_snap(spark, folder))
+
+
+def token_symbol_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mints offered with several symbols, the symbol a load keeps and the stored one."""
+    return D.token_symbol_conflicts(_snap(spark, folder), _tokens(spark, folder))
+
+
+def new_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Mints in the snapshots that the stored tokens lack."""
+    return D.new_tokens(_snap(spark, folder), _tokens(spark, folder))
+
+
+def new_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses in the snapshots that the stored pairs lack."""
+    return D.new_pairs(_snap(spark, folder), _pairs(spark, folder))
+
+
+def pair_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows as pair-dimension rows with token ids looked up."""
+    return D.pair_rows(_snap(spark, folder), _tokens(spark, folder))
+
+
+def history_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows as history rows with pair ids looked up."""
+    return D.history_rows(_snap(spark, folder), _pairs(spark, folder))
+
+
+def seeded_store(spark: SparkSession, folder: str, name: str = "store") -> Store:
+    """A new store under the checkpoint folder, holding a copy of the folder's tables."""
+    store = Store(spark, fresh_folder(spark, name))
+    store.seed(_tokens(spark, folder), _pairs(spark, folder), _history(spark, folder))
+    return store
+
+
+def load_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The token table after loading the landed snapshots."""
+    store = seeded_store(spark, folder)
+    L.load_tokens(store, _snap(spark, folder).checkpoint(eager=True))
+    return store.tokens()
+
+
+def load_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pair table after loading tokens, then pairs, from the landed snapshots."""
+    store = seeded_store(spark, folder)
+    snap = _snap(spark, folder).checkpoint(eager=True)
+    L.load_tokens(store, snap)
+    L.load_pairs(store, snap)
+    return store.pairs()
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows appended by loading the landed snapshots (after tokens and pairs)."""
+    store = seeded_store(spark, folder)
+    _, appended = L.load(store, _snap(spark, folder))
+    return appended
+
+
+def refresh_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The load report of one full load of the landed snapshots."""
+    landed = _landed(spark, folder)
+    store = seeded_store(spark, folder)
+    report, _ = L.load(store, S.snapshot(landed))
+    rejects = S.rejects(landed)
+    store.append_rejects(rejects)
+    counts = {
+        "num_pages_read": landed.select("created_at", "page").distinct().count(),
+        "num_pairs_with_volume": S.snapshot(landed).count(),
+        "num_rejected": rejects.count(),
+        **report.as_dict(),
+    }
+    order = ["num_pages_read", "num_pairs_with_volume", "num_rejected", "new_tokens_added",
+             "total_tokens", "new_pairs_added", "total_pairs", "new_pair_history_added",
+             "total_pair_history"]
+    return spark.createDataFrame([tuple(int(counts[k]) for k in order)],
+                                 ", ".join(f"{k} BIGINT" for k in order))
+
+
+def wide_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every history row with its pool's attributes and both tokens."""
+    return C.wide_history(_history(spark, folder), _pairs(spark, folder), _tokens(spark, folder))
+
+
+def create_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the store's tables and wide view where absent; list their columns."""
+    store = seeded_store(spark, folder)
+    store.create()
+    store.register_views()
+    return store_columns(spark)
+
+
+# ---- checks -------------------------------------------------------------------------
+
+def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """References to tokens or pairs that are not stored."""
+    return C.fk_orphans(_tokens(spark, folder), _pairs(spark, folder), _history(spark, folder))
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing key and not-null checks of the stored tables."""
+    return C.constraint_violations(_tokens(spark, folder), _pairs(spark, folder),
+                                   _history(spark, folder))
+
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five rows of each stored table in key order."""
+    return R.sample_rows(_tokens(spark, folder), _pairs(spark, folder), _history(spark, folder))
+
+
+def freshness_check(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Whether each time-stamped table is more than a minute behind ``as_of``.
+
+    Without ``as_of`` the newest poll time found in the tables is used.
+    """
+    tables = {"pair_history": _history(spark, folder), "pool_snapshots": _landed(spark, folder),
+              "api_pages": _pages(spark, folder)}
+    report = C.freshness(tables, as_of or "1970-01-01 00:00:00")
+    if as_of is None:
+        newest = report.agg(F.max("newest").alias("n")).first()["n"]
+        report = C.freshness(tables, newest)
+    return report
+
+
+def history_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows stored more than once for one pool and poll."""
+    return C.history_duplicates(_history(spark, folder))
+
+
+def double_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes holding two different polls."""
+    return C.double_polls(_history(spark, folder))
+
+
+def missing_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes inside the history's span with no row at all."""
+    return C.missing_polls(_history(spark, folder))
+
+
+def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches where a pool has no stored history between two of its rows."""
+    return C.history_gaps(_history(spark, folder))
+
+
+def counter_resets(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls where a pool's cumulative counter fell."""
+    return C.counter_resets(_history(spark, folder))
+
+
+# ---- reports ------------------------------------------------------------------------
+
+def _ordered_analysis(spark, folder):
+    return A.analyse(_history(spark, folder), keep_order=True)
+
+
+def latest_pair_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Screener view: each pool's newest rolling metrics with name, tokens and flags."""
+    return R.latest_pair_metrics(_ordered_analysis(spark, folder), _pairs(spark, folder),
+                                 _tokens(spark, folder))
+
+
+def top_pools_by_yield(spark: SparkSession, folder: str, horizon: str = "1h", k: int = 20) -> DataFrame:
+    """Visible pools ranked by their latest adjusted daily fee yield."""
+    return R.top_pools_by_yield(_ordered_analysis(spark, folder), _pairs(spark, folder), horizon, k)
+
+
+def token_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Total latest pool liquidity touching each token."""
+    return R.token_exposure(_history(spark, folder), _pairs(spark, folder), _tokens(spark, folder))
+
+
+def pool_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pool's whole stored history summarised."""
+    return R.pool_activity_summary(_history(spark, folder))
+
+
+def daily_pair_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade and fee volume per pool and UTC day."""
+    return R.daily_pair_volume(_history(spark, folder))
+
+
+def hourly_pair_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly price candles and mean liquidity per pool."""
+    return R.hourly_pair_stats(_history(spark, folder))
+
+
+def stale_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pools with no history in the last day."""
+    return R.stale_pairs(_pairs(spark, folder), _history(spark, folder))
+
+
+def token_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pools per token on each side."""
+    return R.token_pair_counts(_tokens(spark, folder), _pairs(spark, folder))
+
+
+def quote_token_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How landed rows spread over quote tokens."""
+    return R.quote_token_share(_landed(spark, folder), _tokens(spark, folder))
+
+
+def pool_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Pools joining and leaving the active set per landed poll."""
+    return R.pool_churn(_snap(spark, folder))
+
+
+def pair_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pools whose snapshots now show another name, flag or token."""
+    return R.pair_attribute_changes(_snap(spark, folder), _pairs(spark, folder), _tokens(spark, folder))
