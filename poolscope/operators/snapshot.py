@@ -65,12 +65,15 @@ def valid_active(rows: DataFrame) -> DataFrame:
 def first_listing(shaped: DataFrame, position: tuple[str, str] = ("page", "pos")) -> DataFrame:
     """Per (created_at, address), the row with the lowest position, then the largest counter.
 
+    Rows still tied (a page landed twice with other values) go to the largest liquidity.
+
     An aggregate (with map-side partial aggregation), not a window, so repeated
     listings are combined before the shuffle.
     """
     cols = shaped.columns
     order = F.struct(F.col(position[0]), F.col(position[1]),
-                     (-F.col("cumulative_trade_volume")).alias("_neg_ctv"))
+                     (-F.col("cumulative_trade_volume")).alias("_neg_ctv"),
+                     (-F.col("liquidity")).alias("_neg_liq"))
     best = F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_best")
     return shaped.groupBy("created_at", "address").agg(best).select("_best.*")
 
