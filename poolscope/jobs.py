@@ -17,9 +17,11 @@ from poolscope.operators import checks as C
 from poolscope.operators import dimensions as D
 from poolscope.operators import reports as R
 from poolscope.operators import snapshot as S
+from poolscope.plans import archive as ARC
 from poolscope.plans import load as L
 from poolscope.plans.store import Store, store_columns
 from poolscope.session import fresh_folder
+from poolscope.sources import archive as AR
 from poolscope.sources import pages as P
 from poolscope.sources.tables import read_table
 
@@ -381,3 +383,32 @@ def pool_churn(spark: SparkSession, folder: str) -> DataFrame:
 def pair_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pools whose snapshots now show another name, flag or token."""
     return R.pair_attribute_changes(_snap(spark, folder), _pairs(spark, folder), _tokens(spark, folder))
+
+
+# ---- archive ------------------------------------------------------------------------
+
+def _archive_lines(spark, folder):
+    return read_table(spark, folder, "archive_lines")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every raw page as a gzipped JSON line per UTC day; returns the lines read back."""
+    path = fresh_folder(spark, "archive")
+    ARC.archive_pages(_pages(spark, folder), path)
+    return AR.read_archive(spark, path)
+
+
+def archive_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines decoded into archive time, pool count and listed total."""
+    return AR.decode_report(_archive_lines(spark, folder))
+
+
+def archive_replay(spark: SparkSession, folder: str, offset_hours: int = 2) -> DataFrame:
+    """Snapshot rows rebuilt from the archive files."""
+    return ARC.replay(_archive_lines(spark, folder), offset_hours)
+
+
+def archive_backfill(spark: SparkSession, folder: str, offset_hours: int = 2) -> DataFrame:
+    """Load archived polls into a copy of the store, file by file; one report row per file."""
+    store = seeded_store(spark, folder)
+    return ARC.backfill(spark, store, _archive_lines(spark, folder), offset_hours)

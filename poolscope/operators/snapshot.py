@@ -112,3 +112,11 @@ def split_pair_names(rows: DataFrame) -> DataFrame:
     sx, sy = split_name("name")
     return names.select("name", sx.alias("symbol_x"), sy.alias("symbol_y"),
                         F.col("name").contains("-").alias("has_hyphen"))
+
+
+def replay_snapshot(pool_rows_by_line: DataFrame) -> DataFrame:
+    """Snapshot of replayed archive rows, positioned by (line_no, pos)."""
+    shaped = valid_active(pool_rows_by_line)
+    best = first_listing(shaped)
+    cols = [c for c in best.columns if c not in ("page", "pos")]
+    return best.select(*cols, F.col("page").alias("line_no"), "pos")
