@@ -8,16 +8,20 @@ tables under the session's checkpoint folder, so the input folder is never chang
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.functions.columns import horizon_label
 from poolscope.operators import analysis as A
+from poolscope.operators import approx as X
 from poolscope.operators import checks as C
 from poolscope.operators import dimensions as D
 from poolscope.operators import reports as R
 from poolscope.operators import snapshot as S
 from poolscope.plans import archive as ARC
+from poolscope.plans import backtest as BT
 from poolscope.plans import load as L
 from poolscope.plans.store import Store, store_columns
 from poolscope.session import fresh_folder
@@ -412,3 +416,41 @@ def archive_backfill(spark: SparkSession, folder: str, offset_hours: int = 2) ->
     """Load archived polls into a copy of the store, file by file; one report row per file."""
     store = seeded_store(spark, folder)
     return ARC.backfill(spark, store, _archive_lines(spark, folder), offset_hours)
+
+
+# ---- approximate summaries ----------------------------------------------------------
+
+def approx_active_pools_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct active pools per UTC day over history and landed snapshots."""
+    return X.active_pools_per_day(_history(spark, folder), _pairs(spark, folder), _landed(spark, folder))
+
+
+def approx_liquidity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and upper quantiles of liquidity per stored poll."""
+    return X.liquidity_quantiles(_history(spark, folder))
+
+
+def approx_yield_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distribution of pools' latest adjusted 1h fee yield."""
+    return X.yield_percentiles(A.latest_rows(_ordered_analysis(spark, folder)))
+
+
+def approx_top_quote_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote mints carrying a large share of landed rows."""
+    return X.top_quote_tokens(_landed(spark, folder))
+
+
+# ---- backtests ----------------------------------------------------------------------
+
+def analysis_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The analysis as it stood at ``as_of`` (default: six hours before the newest row)."""
+    history = _history(spark, folder)
+    if as_of is None:
+        newest = history.agg(F.max("created_at").alias("n")).first()["n"]
+        as_of = newest - dt.timedelta(hours=6)
+    return BT.analysis_as_of(history, as_of)
+
+
+def hourly_screener_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pool's latest 1h metrics as they stood at every whole hour of the history."""
+    return BT.hourly_screener_states(_history(spark, folder))
