@@ -26,6 +26,7 @@ from poolscope.plans import load as L
 from poolscope.plans.store import Store, store_columns
 from poolscope.session import fresh_folder
 from poolscope.sources import archive as AR
+from poolscope.streaming import pages as ST
 from poolscope.sources import pages as P
 from poolscope.sources.tables import read_table
 
@@ -454,3 +455,45 @@ def analysis_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 def hourly_screener_states(spark: SparkSession, folder: str) -> DataFrame:
     """Each pool's latest 1h metrics as they stood at every whole hour of the history."""
     return BT.hourly_screener_states(_history(spark, folder))
+
+
+# ---- streams ------------------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, folder: str, options) -> Store:
+    """Run the page stream over the folder's api_pages file until it is consumed."""
+    store = seeded_store(spark, folder, "stream-store")
+    stream = ST.page_stream(spark, folder, file_glob="api_pages.parquet")
+    ST.run_page_stream(stream, ST.PageBatchLoader(store, options), store.path("_checkpoint"), once=True)
+    return store
+
+
+def stream_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows appended by the streaming load of the raw pages."""
+    store = _stream_run(spark, folder, ST.StreamOptions())
+    return ST.appended_history(store)
+
+
+def stream_analysis_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored analysis after the streaming load's final micro-batch."""
+    store = _stream_run(spark, folder, ST.StreamOptions(analysis=True))
+    return store.table("pair_history_analysis")
+
+
+def stream_page_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of bad pages and invalid pool objects kept by the page stream."""
+    store = _stream_run(spark, folder, ST.StreamOptions(load=False, snapshots=False))
+    return ST.quarantine(store)
+
+
+def stream_pool_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Pools joining and leaving per poll, from the snapshots the page stream keeps."""
+    store = _stream_run(spark, folder, ST.StreamOptions(load=False, quarantine=False))
+    return R.pool_churn(ST.snapshot_state(store))
+
+
+def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines written by the archive stream, read back."""
+    root = fresh_folder(spark, "stream-archive")
+    stream = ST.page_stream(spark, folder, file_glob="api_pages.parquet")
+    ST.run_archive_stream(stream, f"{root}/archive", f"{root}/_checkpoint", once=True)
+    return AR.read_archive(spark, f"{root}/archive")

@@ -135,6 +135,11 @@ REJECTS = StructType([
     StructField("reason", StringType()),
 ])
 
+def with_field(schema: StructType, name: str, data_type) -> StructType:
+    """A copy of ``schema`` with one more (nullable) field; the original is unchanged."""
+    return StructType(list(schema.fields) + [StructField(name, data_type)])
+
+
 # Columns of the wide history view, in order.
 WIDE_HISTORY_COLUMNS = [
     "created_at", "pair_address", "name", "bin_step", "base_fee_percentage", "hide",
