@@ -23,6 +23,7 @@ from poolscope.operators import snapshot as S
 from poolscope.plans import archive as ARC
 from poolscope.plans import backtest as BT
 from poolscope.plans import load as L
+from poolscope.plans import maintenance as MT
 from poolscope.plans.store import Store, store_columns
 from poolscope.session import fresh_folder
 from poolscope.sources import archive as AR
@@ -497,3 +498,35 @@ def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
     stream = ST.page_stream(spark, folder, file_glob="api_pages.parquet")
     ST.run_archive_stream(stream, f"{root}/archive", f"{root}/_checkpoint", once=True)
     return AR.read_archive(spark, f"{root}/archive")
+
+
+# ---- replays and maintenance --------------------------------------------------------
+
+def sequential_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The pair table after loading every landed poll on its own, oldest first."""
+    store = seeded_store(spark, folder)
+    return L.load_sequentially(store, _snap(spark, folder))
+
+
+def compact_history_day(spark: SparkSession, folder: str, day=None, files: int = 1) -> DataFrame:
+    """One day of a copy of the stored history, rewritten into ``files`` files.
+
+    Without ``day`` the oldest day of the history is compacted.
+    """
+    store = seeded_store(spark, folder)
+    if day is None:
+        day = store.history().agg(F.min(F.to_date("created_at")).alias("d")).first()["d"]
+    if isinstance(day, str):
+        day = dt.date.fromisoformat(day)
+    return MT.compact_history_day(store, day, files)
+
+
+def minute_refresh(spark: SparkSession, folder: str, archive: bool = False) -> DataFrame:
+    """The per-minute job over the raw pages; returns the stored analysis after the run."""
+    store = seeded_store(spark, folder)
+    pages = _pages(spark, folder)
+    run_time = pages.agg(F.max("created_at").alias("t")).first()["t"]
+    run_time = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(run_time or 0))
+    archive_path = store.path("archive") if archive else None
+    _, _, analysis = MT.minute_refresh(store, pages, run_time, archive_path)
+    return analysis

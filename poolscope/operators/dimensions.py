@@ -72,8 +72,9 @@ def new_tokens(snap: DataFrame, tokens: DataFrame) -> DataFrame:
         "mint", "symbol", "first_seen")
 
 
-def assign_ids(df: DataFrame, key: str, start: int, partitions: int | None = None) -> DataFrame:
-    """Add ``id``: start + 1, start + 2, ... in ascending ``key`` order.
+def assign_ids(df: DataFrame, key, start: int, partitions: int | None = None) -> DataFrame:
+    """Add ``id``: start + 1, start + 2, ... in ascending order of ``key`` (a column
+    name or a list of them).
 
     The rows are range-partitioned by key and materialised (a reliable checkpoint), then
     each partition adds its row numbers to the count of all earlier partitions, so no
@@ -82,10 +83,11 @@ def assign_ids(df: DataFrame, key: str, start: int, partitions: int | None = Non
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(partitions, 1), F.col(key)).withColumn(
+    keys = [key] if isinstance(key, str) else list(key)
+    ranged = df.repartitionByRange(max(partitions, 1), *[F.col(k) for k in keys]).withColumn(
         "_part", F.spark_partition_id())
     ranged = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(key))))
+        "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*[F.col(k) for k in keys])))
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

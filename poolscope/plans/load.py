@@ -37,33 +37,40 @@ class LoadReport:
         return asdict(self)
 
 
-def load_tokens(store: Store, snap: DataFrame) -> int:
-    """Append tokens first seen in ``snap``; returns how many were added."""
+def load_tokens(store: Store, snap: DataFrame, by_first_poll: bool = False) -> int:
+    """Append tokens first seen in ``snap``; returns how many were added.
+
+    With ``by_first_poll`` ids follow (first poll, mint), as loading the polls one by
+    one in time order would give them.
+    """
     stored = store.tokens()
     new = D.new_tokens(snap, stored)
-    new = D.assign_ids(new, "mint", D.max_id(stored))
+    new = D.assign_ids(new, ["first_seen", "mint"] if by_first_poll else "mint", D.max_id(stored))
     added = new.count()
     if added:
         store.append_tokens(new)
     return added
 
 
-def load_pairs(store: Store, snap: DataFrame) -> int:
-    """Append pairs first seen in ``snap`` with the ids of both tokens; returns the count."""
+def load_pairs(store: Store, snap: DataFrame, by_first_poll: bool = False) -> DataFrame:
+    """Append pairs first seen in ``snap`` with the ids of both tokens.
+
+    Returns the appended rows, with ``created_at`` of the poll that first listed them.
+    """
     tokens = store.tokens()
     stored = store.pairs()
     firsts = D.first_pair_rows(snap).join(stored.select("pair_address"), "pair_address", "left_anti")
     tx = tokens.select(F.col("mint").alias("mint_x"), F.col("id").alias("mint_x_id"))
     ty = tokens.select(F.col("mint").alias("mint_y"), F.col("id").alias("mint_y_id"))
     rows = firsts.join(tx, "mint_x", "left").join(ty, "mint_y", "left")
-    rows = D.assign_ids(rows, "pair_address", D.max_id(stored))
+    order = ["created_at", "pair_address"] if by_first_poll else "pair_address"
+    rows = D.assign_ids(rows, order, D.max_id(stored))
     missing = rows.filter(F.col("mint_x_id").isNull() | F.col("mint_y_id").isNull()).count()
     if missing:
         raise OrphanError(f"{missing} new pairs name tokens that are not stored; load tokens first")
-    added = rows.count()
-    if added:
+    if rows.count():
         store.append_pairs(rows)
-    return added
+    return rows
 
 
 def history_candidates(store: Store, snap: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def load(store: Store, snap: DataFrame) -> tuple[LoadReport, DataFrame]:
     snap = snap.checkpoint(eager=True)
     report = LoadReport()
     report.new_tokens_added = load_tokens(store, snap)
-    report.new_pairs_added = load_pairs(store, snap)
+    report.new_pairs_added = load_pairs(store, snap).count()
     orphans = fk_orphans(store.tokens(), store.pairs(), store.history().limit(0)).count()
     if orphans:
         raise OrphanError("the pair dimension references tokens that are not stored")
@@ -105,3 +112,23 @@ def load(store: Store, snap: DataFrame) -> tuple[LoadReport, DataFrame]:
     report.total_pairs = store.pairs().count()
     report.total_pair_history = store.history().count()
     return report, appended
+
+
+def load_sequentially(store: Store, snap: DataFrame) -> DataFrame:
+    """Load tokens and pairs as if each poll were loaded on its own, oldest first.
+
+    A key first listed at poll p is inserted by p's load, with p's earliest listing; ids
+    within a poll ascend by key. Loading all polls at once with ids ordered by (first
+    poll, key) gives the same tables, and a rerun after a stop continues from the
+    stored maximum. Returns the pairs table with ``first_loaded_at`` (NULL for pairs
+    stored before).
+    """
+    snap = snap.checkpoint(eager=True)
+    stored_before = store.pairs().select("pair_address").checkpoint(eager=True)
+    load_tokens(store, snap, by_first_poll=True)
+    load_pairs(store, snap, by_first_poll=True)
+    first = D.first_pair_rows(snap).select("pair_address", F.col("created_at").alias("first_loaded_at"))
+    first = first.join(stored_before, "pair_address", "left_anti")
+    return store.pairs().join(first, "pair_address", "left").select(
+        "id", "pair_address", "name", "mint_x_id", "mint_y_id", "hide", "is_blacklisted",
+        "first_loaded_at")
