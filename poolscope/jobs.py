@@ -29,7 +29,7 @@ from poolscope.session import fresh_folder
 from poolscope.sources import archive as AR
 from poolscope.streaming import pages as ST
 from poolscope.sources import pages as P
-from poolscope.sources.tables import read_table
+from poolscope.sources.tables import read_table, table_path
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,3 +530,19 @@ def minute_refresh(spark: SparkSession, folder: str, archive: bool = False) -> D
     archive_path = store.path("archive") if archive else None
     _, _, analysis = MT.minute_refresh(store, pages, run_time, archive_path)
     return analysis
+
+
+def paged_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page the poller asks for, per poll, answered from the landed api_pages."""
+    from poolscope.sources import paged as PG
+    path = table_path(folder, "api_pages")
+    polls = [r["created_at"] for r in _pages(spark, folder).select("created_at").distinct()
+             .orderBy("created_at").collect()]
+    fetched = [PG.fetch_poll(spark, c, "parquet", path)
+               for c in polls]
+    if not fetched:
+        return spark.createDataFrame([], "created_at BIGINT, page INT, wave INT, fetched_pairs INT")
+    out = fetched[0]
+    for f in fetched[1:]:
+        out = out.unionByName(f)
+    return PG.paged_fetch_report(out)
