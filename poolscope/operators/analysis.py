@@ -140,9 +140,14 @@ def trailing_day(history: DataFrame, newest=None) -> DataFrame:
         "pair_id", "created_at", "time", *VALUE_COLUMNS)
 
 
+def _index_window():
+    """Pool rows by the row index: a total order, so exact repeats keep one fixed order."""
+    return Window.partitionBy("pair_id").orderBy("_i")
+
+
 def with_deltas(kept: DataFrame) -> DataFrame:
     """Add trade_volume and fee_volume: counter minus the previous kept row's."""
-    w = _order_window()
+    w = _index_window()
     return kept.select(
         "*",
         (F.col("cumulative_trade_volume") - F.lag("cumulative_trade_volume").over(w)).alias("trade_volume"),
@@ -178,7 +183,7 @@ def _block_stats(df: DataFrame, n: int) -> DataFrame:
         F.count(liq).over(bwd).alias("_tn"), F.avg(liq).over(bwd).alias("_tm"),
         (F.var_pop(liq).over(bwd) * F.count(liq).over(bwd)).alias("_tq"),
     )
-    w = _order_window()
+    w = _index_window()
     tn, tm, tq = (F.lag(c, n - 1).over(w) for c in ("_tn", "_tm", "_tq"))
     df = df.select("*", tn.alias("_ltn"), tm.alias("_ltm"), tq.alias("_ltq"))
     full = (F.col("_i") % n) == (n - 1)
@@ -197,10 +202,10 @@ def rolling_metrics(deltas: DataFrame, horizons=HORIZONS, keep_std: bool = False
     """Add the 5 metrics per horizon (and ``liquidity_{L}_std`` when ``keep_std``).
 
     After the fill, missing values can only lead a pool's rows, so a frame has all N
-    inputs exactly when its first row has one. Every pool-wide window uses the same
-    order as the fill, so consecutive windows share one sort.
+    inputs exactly when its first row has one. Every window orders by the row index, so
+    exact repeated rows keep one order across all windows.
     """
-    w = _order_window()
+    w = _index_window()
     active = F.sum(F.when(F.col("trade_volume") > 0, 1).otherwise(0)).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     df = deltas.withColumn("_active", active)

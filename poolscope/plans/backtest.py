@@ -47,7 +47,7 @@ def hourly_screener_states(history: DataFrame) -> DataFrame:
 
     filled = A.fill_and_cut(history, cut=False)
     metrics = A.rolling_metrics(A.with_deltas(filled), horizons=(60,))
-    w = A._order_window()
+    w = A._index_window()
     rows = metrics.select(
         "*",
         F.lead("created_at").over(w).alias("_next"),

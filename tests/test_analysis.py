@@ -79,7 +79,10 @@ def _draining_pool(spark, n):
     rows = []
     for i in range(n):
         liq = 1e9 * math.exp(-i / 60.0) + 10 + (i % 7) * 0.37
-        rows.append((T0 + dt.timedelta(minutes=i), 9, 1.0, liq, 5.0 * i + (i % 3), 0.01 * i + (i % 5) * 0.001))
+        row = (T0 + dt.timedelta(minutes=i), 9, 1.0, liq, 5.0 * i + (i % 3), 0.01 * i + (i % 5) * 0.001)
+        rows.append(row)
+        if i % 97 == 0:
+            rows.append(row)  # an exact repeat, as a poll loaded twice leaves
     rows += [(T0 + dt.timedelta(minutes=i), 10, 1.0, 1e9, 2.0 * i, 0.5 * i) for i in range(n)]
     return history(spark, rows)
 
