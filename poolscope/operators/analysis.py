@@ -111,9 +111,11 @@ def fill_and_cut(history: DataFrame, newest=None, cut: bool = True) -> DataFrame
             newest = newest_time(history)
         if newest is None:
             newest = dt.datetime(1970, 1, 1)
+        # The cut-off is a whole minute, so flooring created_at does not change the
+        # comparison; filtering the raw column lets the scan skip row groups and days.
         cutoff = timestamp_literal(newest - dt.timedelta(days=1))
-        kept = clean.filter(F.col("time") >= cutoff)
-        seeds = _seed_values(clean.filter(F.col("time") < cutoff))
+        kept = clean.filter(F.col("created_at") >= cutoff)
+        seeds = _seed_values(clean.filter(F.col("created_at") < cutoff))
         kept = kept.join(seeds, "pair_id", "left")
     else:
         kept = clean
