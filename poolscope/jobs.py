@@ -243,12 +243,13 @@ def refresh_load(spark: SparkSession, folder: str) -> DataFrame:
     """The load report of one full load of the landed snapshots."""
     landed = _landed(spark, folder)
     store = seeded_store(spark, folder)
-    report, _ = L.load(store, S.snapshot(landed))
-    rejects = S.rejects(landed)
+    snap = S.snapshot(landed).checkpoint(eager=True)
+    rejects = S.rejects(landed).checkpoint(eager=True)
     store.append_rejects(rejects)
+    report, _ = L.load(store, snap)
     counts = {
         "num_pages_read": landed.select("created_at", "page").distinct().count(),
-        "num_pairs_with_volume": S.snapshot(landed).count(),
+        "num_pairs_with_volume": snap.count(),
         "num_rejected": rejects.count(),
         **report.as_dict(),
     }
