@@ -212,3 +212,26 @@ def test_load_history_is_idempotent_on_given_tables(spark, data_root):
     assert store.history().groupBy("pair_id", "created_at").count().filter("count > 1").count() == \
         jobs._history(spark, folder).groupBy("pair_id", "created_at").count().filter("count > 1").count()
 
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_sequential_loads_equal_poll_by_poll_replay(spark, data_root, scale):
+    from poolscope.operators import dimensions as D
+    folder = f"{data_root}/{scale}"
+    snap = jobs._snap(spark, folder)
+    firsts = {r.first_seen for r in D.new_pairs(snap, jobs._pairs(spark, folder)).collect()}
+    firsts |= {r.first_seen for r in D.new_tokens(snap, jobs._tokens(spark, folder)).collect()}
+    polls = sorted(r.created_at for r in snap.select("created_at").distinct().collect())
+    chosen = sorted(firsts | set(polls[:2]))[:6]
+    subset = snap.filter(F.col("created_at").isin(chosen)).checkpoint(eager=True)
+    together = jobs.seeded_store(spark, folder, "together")
+    L.load_sequentially(together, subset)
+    one_by_one = jobs.seeded_store(spark, folder, "one-by-one")
+    for poll in chosen:
+        part = subset.filter(F.col("created_at") == F.lit(poll.isoformat(sep=" ")).cast("timestamp_ntz"))
+        L.load_tokens(one_by_one, part)
+        L.load_pairs(one_by_one, part)
+    for table in ("tokens", "pairs"):
+        a, b = getattr(together, table)(), getattr(one_by_one, table)()
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0
