@@ -56,11 +56,10 @@ def chosen_symbols(snap: DataFrame) -> DataFrame:
 def token_symbol_conflicts(snap: DataFrame, tokens: DataFrame) -> DataFrame:
     """Mints offered with two or more symbols, the symbol a load keeps and the stored one."""
     offers = token_offers(snap)
+    # Snapshot names always hold a hyphen, so both symbols are non-NULL.
     per_mint = offers.groupBy("mint").agg(
-        F.count_distinct("symbol").alias("n_symbols"),
-        F.min_by("symbol", _offer_order()).alias("load_symbol"),
-        F.count_distinct(F.when(F.col("symbol").isNull(), F.lit(1))).alias("_null_symbols"))
-    per_mint = per_mint.withColumn("n_symbols", (F.col("n_symbols") + F.col("_null_symbols")).cast("int"))
+        F.count_distinct("symbol").cast("int").alias("n_symbols"),
+        F.min_by("symbol", _offer_order()).alias("load_symbol"))
     stored = tokens.select("mint", F.col("symbol").alias("stored_symbol"))
     return per_mint.filter(F.col("n_symbols") >= 2).join(stored, "mint", "left").select(
         "mint", "n_symbols", "load_symbol", "stored_symbol")

@@ -18,7 +18,7 @@ REQUIRED = ("address", "name", "mint_x", "mint_y", "bin_step", "hide", "is_black
 NUMERIC = ("liquidity", "cumulative_trade_volume", "base_fee_percentage")
 
 
-def hour_24(rows: DataFrame):
+def hour_24():
     return F.col("volume").getField("hour_24")
 
 
@@ -94,7 +94,7 @@ def rejects(rows: DataFrame, distinct: bool = True) -> DataFrame:
 def active_pairs(rows: DataFrame) -> DataFrame:
     """Rows listed as active (volume.hour_24 > 0); nothing is deduplicated."""
     return rows.filter(is_active()).select(
-        "created_at", "page", "pos", "address", hour_24(rows).alias("hour_24"))
+        "created_at", "page", "pos", "address", hour_24().alias("hour_24"))
 
 
 def first_per_address(rows: DataFrame) -> DataFrame:
