@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.llm.hilbert import hilbert_shards
 from poolscope.llm.line_dedup import drop_repeated_lines
+from poolscope.llm.line_rules import apply_line_rules
 from poolscope.llm.packing import pack_documents
+from poolscope.llm.rule_ensemble import fit_quality, score_quality
 from poolscope.llm.tables import columns_only, read_documents
 from poolscope.llm.token_blocks import read_token_table, write_token_table
 
+#: Documents with a lower quality score are rejected.
+QUALITY_THRESHOLD = 0.3
+
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """Drop lines repeated across documents; per document the counts and the kept text's SHA-256."""
@@ -45,3 +50,23 @@ def token_table(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; one row for each piece with its place."""
     return pack_documents(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+
+
+def line_rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its lines: text measures, lines dropped, and whether it is kept."""
+    judged = apply_line_rules(columns_only(read_documents(spark, folder), "doc_id", "text"))
+    return judged.drop("text")
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed split of documents: the CRC-32 of the id as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; labels of one fifth of the ids are held out."""
+    documents = read_documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(_remainder(5) != 0)
+    scored = score_quality(documents, fit_quality(documents, labels))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
