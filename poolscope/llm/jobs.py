@@ -14,6 +14,7 @@ from poolscope.llm.packing import pack_documents
 from poolscope.llm.rule_ensemble import fit_quality, score_quality
 from poolscope.llm.tables import columns_only, read_documents
 from poolscope.llm.token_blocks import read_token_table, write_token_table
+from poolscope.llm.vector_scan import nearest_vectors
 
 #: Documents with a lower quality score are rejected.
 QUALITY_THRESHOLD = 0.3
@@ -70,3 +71,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_quality(documents, fit_quality(documents, labels))
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth vector, searched in all."""
+    vectors = columns_only(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), "vec_id", "embedding")
+    return nearest_vectors(vectors.where(F.col("vec_id") % 100 == 0), vectors)
