@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from poolscope.llm.hilbert import hilbert_shards
 from poolscope.llm.line_dedup import drop_repeated_lines
 from poolscope.llm.line_rules import apply_line_rules
+from poolscope.llm.near_duplicates import near_duplicates
 from poolscope.llm.packing import pack_documents
 from poolscope.llm.rule_ensemble import fit_quality, score_quality
 from poolscope.llm.tables import columns_only, read_documents
@@ -77,3 +78,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth vector, searched in all."""
     vectors = columns_only(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), "vec_id", "embedding")
     return nearest_vectors(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Find groups of near-duplicate documents and the one of each group to keep."""
+    return near_duplicates(read_documents(spark, folder))
