@@ -10,8 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import regex
@@ -37,13 +36,63 @@ _PLAIN = re.compile("[\x00-\u012f\u0131-\u024f]*")
 
 
 class _Numbers(dict):
-    """Numbers new keys from 0 as they are looked up."""
+    """Numbers new keys from 0 as they are looked up, and notes them in ``new``."""
+
+    def __init__(self) -> None:
+        self.new: list[bytes] = []
 
     def __missing__(self, key: bytes) -> int:
         self[key] = number = len(self)
+        self.new.append(key)
         return number
 
 
+class _Column:
+    """Numbers that are appended in time proportional to their count."""
+
+    def __init__(self, dtype: type) -> None:
+        self.values, self.size = np.zeros(1024, dtype), 0
+
+    def extend(self, new: np.ndarray) -> None:
+        end = self.size + len(new)
+        if end > len(self.values):
+            grown = np.zeros(2 * end, self.values.dtype)
+            grown[:self.size] = self.values[:self.size]
+            self.values = grown
+        self.values[self.size:end] = new
+        self.size = end
+
+
+class WordCache:
+    """The ids of words, each encoded once by ``encode_word`` and kept until the cache is full."""
+
+    def __init__(self, encode_word: Callable[[bytes], bytes]) -> None:
+        self.encode_word = encode_word
+        self._clear()
+
+    def _clear(self) -> None:
+        self.known = _Numbers()
+        self.ids, self.starts, self.sizes = _Column(np.uint32), _Column(np.int64), _Column(np.int64)
+
+    def lookup(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        if len(self.known) > CACHED_WORDS:
+            self._clear()
+        index = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if self.known.new:
+            codes = list(map(self.encode_word, self.known.new))
+            self.known.new.clear()
+            sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+            self.starts.extend(self.ids.size + np.cumsum(sizes) - sizes)
+            self.sizes.extend(sizes)
+            self.ids.extend(np.frombuffer(b"".join(codes), np.uint32))
+        sizes = self.sizes.values[index]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts.values[index] - ends + sizes, sizes)
+        places += np.arange(len(places))
+        return self.ids.values[places], sizes
+
+
 class TextEncoder:
     """Encodes texts; ``spaces`` says whether the tokenizer keeps white space in its tokens."""
 
@@ -56,17 +105,12 @@ class TextEncoder:
         self.pattern = regex.compile(BYTE_LEVEL if spaces else WORD_LEVEL)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
-        self._clear()
+        self.words, self.parts = WordCache(self._encode_word), {}
 
     def _uncut(self, text: str) -> bool:
         """Whether the text must be encoded as one: it holds special tokens or runs of space."""
         return any(s in text for s in self.special) or self.spaces and bool(_SPACE_RUN.search(text))
 
-    def _clear(self) -> None:
-        self.known = _Numbers()
-        self.parts: dict[str, bytes] = {}
-        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
     def _encode_part(self, part: str) -> bytes:
         """The ids of text that the splitting pattern leaves whole, as 32-bit integers."""
         if part.isascii() and part.isprintable():
@@ -81,6 +125,8 @@ class TextEncoder:
         text = word.decode()
         if not _PLAIN.fullmatch(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self.parts) > CACHED_WORDS:
+            self.parts.clear()
         code = b""
         for part in [text] if text.removeprefix(self.lead).isalpha() else self.pattern.findall(text):
             ids = self.parts.get(part)
@@ -89,24 +135,6 @@ class TextEncoder:
             code += ids
         return code
 
-    def _lookup(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and how many each has."""
-        if len(self.known) > CACHED_WORDS:
-            self._clear()
-        before = len(self.known)
-        index = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        if len(self.known) > before:
-            codes = list(map(self._encode_word, islice(self.known, before, None)))
-            sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(codes), np.uint32)])
-        sizes = self.sizes[index]
-        ends = np.cumsum(sizes)
-        places = np.repeat(self.starts[index] - ends + sizes, sizes)
-        places += np.arange(len(places))
-        return self.ids[places], sizes
-
     def _words(self, text: str) -> Iterator[list[bytes] | np.ndarray]:
         """The text's words in blocks, or its ids where it can't be cut at spaces."""
         if self._uncut(text):
@@ -133,7 +161,7 @@ class TextEncoder:
         size = 0
 
         def flush() -> Iterator[np.ndarray]:
-            ids, sizes = self._lookup(held)
+            ids, sizes = self.words.lookup(held)
             ends = np.concatenate([[0], np.cumsum(sizes)])[[0, *bounds]]
             for a, b in zip(ends[:-1], ends[1:], strict=True):
                 yield ids[a:b]
@@ -142,7 +170,7 @@ class TextEncoder:
             if text and (len(text) > BLOCK // 4 or self._uncut(text)):
                 yield from flush()
                 held, bounds, size = [], [], 0
-                parts = [p if isinstance(p, np.ndarray) else self._lookup(p)[0] for p in self._words(text)]
+                parts = [p if isinstance(p, np.ndarray) else self.words.lookup(p)[0] for p in self._words(text)]
                 yield np.concatenate(parts)
                 continue
             for words in self._words(text or ""):

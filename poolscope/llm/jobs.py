@@ -12,6 +12,7 @@ from poolscope.llm.line_dedup import drop_repeated_lines
 from poolscope.llm.line_rules import apply_line_rules
 from poolscope.llm.near_duplicates import near_duplicates
 from poolscope.llm.packing import pack_documents
+from poolscope.llm.piece_transducer import piece_summary
 from poolscope.llm.rule_ensemble import fit_quality, score_quality
 from poolscope.llm.tables import columns_only, read_documents
 from poolscope.llm.token_blocks import read_token_table, write_token_table
@@ -83,3 +84,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Find groups of near-duplicate documents and the one of each group to keep."""
     return near_duplicates(read_documents(spark, folder))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document in SentencePiece ids and decode it again."""
+    return piece_summary(read_documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
