@@ -14,6 +14,7 @@ from poolscope.llm.near_duplicates import near_duplicates
 from poolscope.llm.packing import pack_documents
 from poolscope.llm.piece_transducer import piece_summary
 from poolscope.llm.rule_ensemble import fit_quality, score_quality
+from poolscope.llm.scoring import score_texts
 from poolscope.llm.tables import columns_only, read_documents
 from poolscope.llm.token_blocks import read_token_table, write_token_table
 from poolscope.llm.vector_scan import nearest_vectors
@@ -89,3 +90,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document in SentencePiece ids and decode it again."""
     return piece_summary(read_documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+
+
+def attention_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by the attention model; one seventh of the ids is held out of training."""
+    return score_texts(read_documents(spark, folder), _remainder(7) != 2, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
