@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 NUMERIC_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
+# The analysis horizons in minutes, with their labels in metric column names.
+HORIZON_LABELS = {5: "5m", 15: "15m", 30: "30m", 60: "1h", 360: "6h", 720: "12h", 1440: "1d"}
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -63,7 +67,9 @@ def epoch_to_timestamp(c: str | Column) -> Column:
 
 def minute_floor(c: str | Column) -> Column:
     """A zone-less timestamp floored to its minute."""
-    return F.date_trunc("minute", _col(c)).cast("timestamp_ntz")
+    # date_trunc would pass through the session's time zone, whose clock may change
+    t = _col(c)
+    return t - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), t))
 
 
 def timestamp_literal(value) -> Column:
@@ -74,18 +80,10 @@ def timestamp_literal(value) -> Column:
 
 def hour_floor(c: str | Column) -> Column:
     """A zone-less timestamp floored to its hour."""
-    return F.date_trunc("hour", _col(c)).cast("timestamp_ntz")
+    t = _col(c)
+    return t - F.make_dt_interval(mins=F.extract(F.lit("MINUTE"), t), secs=F.extract(F.lit("SECOND"), t))
 
 
 def utc_day(c: str | Column) -> Column:
     """The date of a zone-less UTC timestamp."""
     return F.to_date(_col(c))
-
-
-def horizon_label(minutes: int) -> str:
-    """Label of an analysis horizon: minutes below an hour, hours below a day, else days."""
-    if minutes < 60:
-        return f"{minutes}m"
-    if minutes < 1440:
-        return f"{minutes // 60}h"
-    return f"{minutes // 1440}d"

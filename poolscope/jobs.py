@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.functions.columns import horizon_label
+from poolscope.functions.columns import HORIZON_LABELS
 from poolscope.operators import analysis as A
 from poolscope.operators import approx as X
 from poolscope.operators import checks as C
@@ -66,7 +66,7 @@ def counter_deltas(spark: SparkSession, folder: str) -> DataFrame:
 def _metric_subset(spark: SparkSession, folder: str, pattern: str, keep_std=False) -> DataFrame:
     out = A.analyse(_history(spark, folder), keep_std=keep_std)
     return out.select("pair_id", "time",
-                      *[pattern.format(horizon_label(n)) for n in A.HORIZONS])
+                      *[pattern.format(HORIZON_LABELS[n]) for n in A.HORIZONS])
 
 
 def active_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +100,8 @@ def adjusted_fee_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def horizon_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The seven analysis horizons and their labels in metric column names."""
-    return A.horizon_labels(spark)
+    """The analysis horizons, their labels in column names, and the pools with history enough for each."""
+    return A.horizon_labels(pair_history_analysis(spark, folder))
 
 
 # ---- snapshots from landed rows and raw pages ---------------------------------------

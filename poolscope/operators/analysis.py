@@ -34,11 +34,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.functions.columns import (
-    horizon_label, minute_floor, nan_to_null, timestamp_literal,
+    HORIZON_LABELS, minute_floor, nan_to_null, timestamp_literal,
 )
 
 # Analysis horizons in polls (minutes at one poll a minute).
-HORIZONS = (5, 15, 30, 60, 360, 720, 1440)
+HORIZONS = tuple(HORIZON_LABELS)
 VALUE_COLUMNS = ("price", "liquidity", "cumulative_trade_volume", "cumulative_fee_volume")
 # Frames up to this many rows are plain row frames; longer ones use linear forms.
 PLAIN_FRAME_LIMIT = 60
@@ -52,7 +52,7 @@ def metric_columns(horizons=HORIZONS) -> list[str]:
     """The 5 metric columns per horizon, in output order."""
     out = []
     for n in horizons:
-        label = horizon_label(n)
+        label = HORIZON_LABELS[n]
         out += [f"pct_minutes_with_volume_{label}", f"liquidity_{label}_avg",
                 f"fees_{label}_avg", f"24h_fee_to_tvl_{label}_avg",
                 f"geek_24h_fee_to_tvl_{label}_avg"]
@@ -112,7 +112,7 @@ def fill_and_cut(history: DataFrame, newest=None, cut: bool = True) -> DataFrame
         if newest is None:
             newest = dt.datetime(1970, 1, 1)
         # The cut-off is a whole minute, so flooring created_at does not change the
-        # comparison; filtering the raw column lets the scan skip row groups and days.
+        # comparison.
         cutoff = timestamp_literal(newest - dt.timedelta(days=1))
         kept = clean.filter(F.col("created_at") >= cutoff)
         seeds = _seed_values(clean.filter(F.col("created_at") < cutoff))
@@ -216,7 +216,7 @@ def rolling_metrics(deltas: DataFrame, horizons=HORIZONS, keep_std: bool = False
             df = _block_stats(df, n)
     cols = []
     for n in horizons:
-        label = horizon_label(n)
+        label = HORIZON_LABELS[n]
         frame = w.rowsBetween(-(n - 1), Window.currentRow)
         tv_full = F.lag("trade_volume", n - 1).over(w).isNotNull()
         liq_full = F.lag("liquidity", n - 1).over(w).isNotNull()
@@ -239,7 +239,7 @@ def rolling_metrics(deltas: DataFrame, horizons=HORIZONS, keep_std: bool = False
     df = df.select("*", *cols)
     out = []
     for n in horizons:
-        label = horizon_label(n)
+        label = HORIZON_LABELS[n]
         fees, avg, std = (F.col(f"fees_{label}_avg"), F.col(f"liquidity_{label}_avg"),
                           F.col(f"liquidity_{label}_std"))
         scaled = fees * F.lit(100.0 * MINUTES_PER_DAY) / F.lit(float(n))
@@ -264,7 +264,7 @@ def analyse(history: DataFrame, horizons=HORIZONS, newest=None, keep_std: bool =
     metrics = metrics.filter(F.col("trade_volume").isNotNull() & F.col("fee_volume").isNotNull())
     cols = analysis_columns(horizons)
     if keep_std:
-        cols += [f"liquidity_{horizon_label(n)}_std" for n in horizons]
+        cols += [f"liquidity_{HORIZON_LABELS[n]}_std" for n in horizons]
     if keep_order:
         cols += ["created_at", "_i"]
     return metrics.select(*cols)
@@ -294,15 +294,10 @@ def newest_minute_report(history: DataFrame) -> DataFrame:
                          "rows_kept", "pairs_kept")
 
 
-def horizon_label_column(minutes: Column) -> Column:
-    """Spark form of :func:`horizon_label` for a column of horizon minutes."""
-    return (F.when(minutes < 60, F.concat(minutes.cast("string"), F.lit("m")))
-            .when(minutes < MINUTES_PER_DAY,
-                  F.concat(F.floor(minutes / 60).cast("string"), F.lit("h")))
-            .otherwise(F.concat(F.floor(minutes / MINUTES_PER_DAY).cast("string"), F.lit("d"))))
-
-
-def horizon_labels(spark, horizons=HORIZONS) -> DataFrame:
-    """One row per horizon: its minutes and its label in metric column names."""
-    minutes = spark.createDataFrame([(n,) for n in horizons], "minutes INT")
-    return minutes.select("minutes", horizon_label_column(F.col("minutes")).alias("label"))
+def horizon_labels(analysis: DataFrame) -> DataFrame:
+    """Each horizon's label, and the analysis rows and pools with history enough for it."""
+    enough = {n: F.col(f"fees_{label}_avg").isNotNull() for n, label in HORIZON_LABELS.items()}
+    counts = analysis.agg(*(F.struct(
+        F.lit(n).alias("minutes"), F.lit(HORIZON_LABELS[n]).alias("label"), F.count_if(there).alias("rows"),
+        F.count_distinct(F.when(there, F.col("pair_id"))).alias("pools")).alias(f"h{n}") for n, there in enough.items()))
+    return counts.select(F.inline(F.array(*counts.columns)))

@@ -8,7 +8,7 @@ its text form as well, since isnan() misses some NaN bit patterns.
 
 from __future__ import annotations
 
-from poolscope.functions.columns import horizon_label
+from poolscope.functions.columns import HORIZON_LABELS
 from poolscope.operators.analysis import HORIZONS
 
 _VALUES = ("price", "liquidity", "cumulative_trade_volume", "cumulative_fee_volume")
@@ -41,7 +41,7 @@ def _prefix(as_of: str | None = None) -> str:
 
 
 def _metrics(n: int) -> list[str]:
-    label = horizon_label(n)
+    label = HORIZON_LABELS[n]
     w = f"(PARTITION BY pair_id ORDER BY rn ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
     liq_ok = f"count(liquidity) OVER {w} = {n}"
     fee_ok = f"count(fee_volume) OVER {w} = {n}"
@@ -81,15 +81,15 @@ def _quoted(name: str) -> str:
 
 
 def _labels(pattern: str) -> list[str]:
-    return [_quoted(pattern.format(horizon_label(n))) for n in HORIZONS]
+    return [_quoted(pattern.format(HORIZON_LABELS[n])) for n in HORIZONS]
 
 
 PAIR_HISTORY_ANALYSIS_SQL = _select(
     ["pair_id", "time", "price", "liquidity", "trade_volume", "fee_volume"]
     + [_quoted(c) for n in HORIZONS for c in (
-        f"pct_minutes_with_volume_{horizon_label(n)}", f"liquidity_{horizon_label(n)}_avg",
-        f"fees_{horizon_label(n)}_avg", f"24h_fee_to_tvl_{horizon_label(n)}_avg",
-        f"geek_24h_fee_to_tvl_{horizon_label(n)}_avg")])
+        f"pct_minutes_with_volume_{HORIZON_LABELS[n]}", f"liquidity_{HORIZON_LABELS[n]}_avg",
+        f"fees_{HORIZON_LABELS[n]}_avg", f"24h_fee_to_tvl_{HORIZON_LABELS[n]}_avg",
+        f"geek_24h_fee_to_tvl_{HORIZON_LABELS[n]}_avg")])
 
 FORWARD_FILL_SQL = _prefix() + """
 SELECT pair_id, created_at, time, price, liquidity, cumulative_trade_volume, cumulative_fee_volume
@@ -117,8 +117,6 @@ LIQUIDITY_STDDEV_SQL = _select(["pair_id", "time"] + _labels("liquidity_{}_std")
 FEE_YIELD_SQL = _select(["pair_id", "time"] + _labels("24h_fee_to_tvl_{}_avg"))
 ADJUSTED_FEE_YIELD_SQL = _select(["pair_id", "time"] + _labels("geek_24h_fee_to_tvl_{}_avg"))
 
-HORIZON_LABELS_SQL = """
-SELECT minutes, CASE WHEN minutes < 60 THEN minutes::VARCHAR || 'm'
-  WHEN minutes < 1440 THEN (minutes // 60)::VARCHAR || 'h'
-  ELSE (minutes // 1440)::VARCHAR || 'd' END AS label
-FROM (VALUES (5), (15), (30), (60), (360), (720), (1440)) AS h(minutes)"""
+HORIZON_LABELS_SQL = f"WITH a AS ({PAIR_HISTORY_ANALYSIS_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT {n} AS minutes, '{label}' AS label, count("fees_{label}_avg") AS rows,
+  count(DISTINCT pair_id) FILTER ("fees_{label}_avg" IS NOT NULL) AS pools FROM a""" for n, label in HORIZON_LABELS.items())

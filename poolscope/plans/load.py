@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from poolscope import schemas
 from poolscope.functions.columns import utc_day
 from poolscope.operators import dimensions as D
-from poolscope.operators.checks import fk_orphans
-from poolscope.plans.store import Store
+from poolscope.plans.store import Store, path_exists
 
 
 class OrphanError(RuntimeError):
@@ -97,16 +96,31 @@ def load_history(store: Store, snap: DataFrame) -> DataFrame:
     return new
 
 
-def load(store: Store, snap: DataFrame) -> tuple[LoadReport, DataFrame]:
-    """Tokens, then pairs, then history; returns the report and the appended history."""
+def load_kept_history(store: Store, snap: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`load_history`, with the new rows committed to ``folder`` before the append."""
+    spark = store.spark
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        history_candidates(store, snap).write.mode("overwrite").parquet(folder)
+    kept = spark.read.schema(schemas.PAIR_HISTORY).parquet(folder)
+    days = [r["day"] for r in kept.select(utc_day("created_at").alias("day")).distinct().collect()]
+    left = kept.join(store.history_days(days).select("pair_id", "created_at"), ["pair_id", "created_at"], "left_anti")
+    left = left.select(*schemas.PAIR_HISTORY.fieldNames()).checkpoint(eager=True)
+    if not left.isEmpty():
+        store.append_history(left)
+    return kept
+
+
+def load(store: Store, snap: DataFrame, keep: str | None = None) -> tuple[LoadReport, DataFrame]:
+    """Tokens, then pairs, then history; returns the report and the appended history.
+
+    With ``keep``, the new history rows are first written to that folder. If a stopped
+    load left them there, a repeated one reports and stores those rows again, once each.
+    """
     snap = snap.checkpoint(eager=True)
     report = LoadReport()
     report.new_tokens_added = load_tokens(store, snap)
     report.new_pairs_added = load_pairs(store, snap).count()
-    orphans = fk_orphans(store.tokens(), store.pairs(), store.history().limit(0)).count()
-    if orphans:
-        raise OrphanError("the pair dimension references tokens that are not stored")
-    appended = load_history(store, snap)
+    appended = load_history(store, snap) if keep is None else load_kept_history(store, snap, keep)
     report.new_pair_history_added = appended.count()
     report.total_tokens = store.tokens().count()
     report.total_pairs = store.pairs().count()

@@ -7,7 +7,7 @@ Layout under one root folder::
     pair_history/      append-only history, partitioned by day=YYYY-MM-DD
     pair_history_analysis/   the latest analysis, replaced on every refresh
     rejects/           quarantined pages and pool objects
-    raw_pages/         raw pages as landed, partitioned by day
+    raw_pages/         raw pages as landed, partitioned by micro-batch
 
 Tables are read with their declared schemas; writes are appends of new rows only, so a
 repeated load leaves every table unchanged.
@@ -104,10 +104,10 @@ class Store:
     # ---- writes ---------------------------------------------------------------------
 
     def append_tokens(self, rows: DataFrame) -> None:
-        rows.select(*schemas.TOKENS.fieldNames()).coalesce(1).write.mode("append").parquet(self.path("tokens"))
+        rows.select(*schemas.TOKENS.fieldNames()).hint("rebalance").write.mode("append").parquet(self.path("tokens"))
 
     def append_pairs(self, rows: DataFrame) -> None:
-        rows.select(*schemas.PAIRS.fieldNames()).coalesce(1).write.mode("append").parquet(self.path("pairs"))
+        rows.select(*schemas.PAIRS.fieldNames()).hint("rebalance").write.mode("append").parquet(self.path("pairs"))
 
     def append_rejects(self, rows: DataFrame) -> int:
         """Append quarantined rows not already stored; returns how many were added."""
@@ -119,7 +119,7 @@ class Store:
         new = new.checkpoint(eager=True)
         added = new.count()
         if added:
-            new.coalesce(1).write.mode("append").parquet(self.path("rejects"))
+            new.hint("rebalance").write.mode("append").parquet(self.path("rejects"))
         return added
 
     def append_history(self, rows: DataFrame) -> None:
@@ -127,8 +127,8 @@ class Store:
 
     def _write_history(self, rows: DataFrame, mode: str) -> None:
         out = rows.select(*schemas.PAIR_HISTORY.fieldNames()).withColumn("day", utc_day("created_at"))
-        # One task per day writes each day's files, so an append adds few files.
-        out.repartition("day").write.mode(mode).partitionBy("day").parquet(self.path("pair_history"))
+        # Few files for each day, and several tasks for a large day.
+        out.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(self.path("pair_history"))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table and return it as read back."""

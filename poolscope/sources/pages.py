@@ -28,7 +28,11 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def with_envelope(pages: DataFrame) -> DataFrame:
     """Add ``items``: the body's pool objects as JSON text, NULL for an unreadable body."""
     env = F.from_json(F.col("body"), schemas.PAGE_ENVELOPE)
-    return pages.withColumn("items", env.getField("pairs"))
+    # Parsers ignore what follows the object. Inside an array and inside an object, any
+    # text after it breaks at least one of the two.
+    whole = ((F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
+             & F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}"))).isNotNull())
+    return pages.withColumn("items", F.when(whole, env.getField("pairs")))
 
 
 def _variant_type(v: Column, field: str) -> Column:

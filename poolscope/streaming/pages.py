@@ -76,7 +76,12 @@ class PageBatchLoader:
                 if dict(old.dtypes)["created_at"] == "bigint" else old.filter(~F.col("created_at").isin(polls))
             rows = keep.unionByName(rows.select(*schema.fieldNames()))
         rows = rows.select(*schema.fieldNames()).checkpoint(eager=True)
-        rows.repartition("day").write.mode("overwrite").partitionBy("day").parquet(self.store.path(name))
+        # a day without rows is written as one empty row, which readers skip: a dynamic
+        # overwrite would leave its old rows
+        there = {r["day"] for r in rows.select("day").distinct().collect()}
+        gone = [(d,) for d in days if d not in there]
+        rows = rows.unionByName(spark.createDataFrame(gone, "day date"), allowMissingColumns=True)
+        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(self.store.path(name))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -100,8 +105,7 @@ class PageBatchLoader:
             state = snap.withColumn("day", utc_day("created_at"))
             self._replace_polls("snapshots", state, poll_times, SNAPSHOTS_STORED)
         if self.options.load:
-            _, appended = L.load(store, snap)
-            appended.write.mode("overwrite").parquet(f"{store.path('appended')}/batch={batch_id}")
+            L.load(store, snap, keep=f"{store.path('appended')}/batch={batch_id}")
         if self.options.analysis:
             store.replace("pair_history_analysis", A.analyse(store.history()))
 
@@ -142,8 +146,8 @@ def appended_history(store: Store) -> DataFrame:
 
 
 def quarantine(store: Store) -> DataFrame:
-    return store.table("rejects", REJECTS_STORED).drop("day")
+    return store.table("rejects", REJECTS_STORED).where("created_at is not null").drop("day")
 
 
 def snapshot_state(store: Store) -> DataFrame:
-    return store.table("snapshots", SNAPSHOTS_STORED).drop("day")
+    return store.table("snapshots", SNAPSHOTS_STORED).where("created_at is not null").drop("day")
