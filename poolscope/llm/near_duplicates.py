@@ -172,7 +172,7 @@ def confirmed_links(documents: DataFrame, families: DataFrame, percent: int) ->
     dealt = (families.join(sizes, "family").withColumn("blocks", blocks)
              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .select("node", "family", "block", "blocks"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(dealt, "node")
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(dealt.hint("merge"), "node")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
