@@ -122,7 +122,7 @@ def _pairs(a, region, part: int, kind: str, b=None) -> pa.RecordBatch:
     region = np.array(region, np.int64).reshape(len(a), 2)
     return pa.RecordBatch.from_arrays(
         [pa.array(np.array(a, np.int64)), pa.array(np.array(a if b is None else b, np.int64)),
-         pa.array(np.full(len(a), part, np.int32)), pa.array([kind] * len(a)), pa.array(region[:, 0].copy()),
+         pa.array(np.full(len(a), part, np.int32)), pa.array([kind] * len(a), pa.string()), pa.array(region[:, 0].copy()),
          pa.array(region[:, 1].copy())], ["a", "b", "part", "kind", "tree", "prefix"])
 
 
