@@ -18,7 +18,7 @@ import regex
 #: Bytes of text whose words are held at once.
 BLOCK = 1 << 21
 #: Distinct words kept by one worker.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 
 #: Splitting patterns of the two kinds of tokenizer file, as those files state them.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from poolscope.llm.hashing import batch_words, windows
+from poolscope.llm.tables import slices
 
 WINDOW = 8
 _ASCII_SPACE = b" \t\n\x0b\x0c\r"
@@ -119,7 +120,7 @@ def apply_line_rules(documents: DataFrame, limits: Limits = Limits()) -> DataFra
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(place)
             rows = [_measure(t, w, limits) for t, w in
                     zip(texts.to_pylist(), batch_words(texts, lower=False), strict=True)]

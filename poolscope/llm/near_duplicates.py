@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from poolscope.llm.components import components
 from poolscope.llm.hashing import batch_words, mix, shingles
-from poolscope.llm.tables import stored
+from poolscope.llm.tables import slices, stored
 
 #: Trees, and signature values that each can sort by. A pair with similarity 0.75 agrees in
 #: ``MIN_DEPTH`` values of some tree with a probability of 1 - (1 - 0.75 ** 3) ** 24 = 0.999998.
@@ -49,7 +49,7 @@ def signature(members: np.ndarray) -> np.ndarray:
 
 def _signed(documents: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, a, b, signatures = [], [], [], []
             for words in batch_words(batch.column(1)):
                 members = shingles(words)
@@ -175,7 +175,7 @@ def confirmed_links(documents: DataFrame, families: DataFrame, percent: int) ->
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(dealt.hint("merge"), "node")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             members = [shingles(w).view(np.int64) for w in batch_words(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("node", "family", "block", "blocks")), pa.array(members, pa.list_(pa.int64()))],

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from poolscope.llm.encoding import encoder
-from poolscope.llm.tables import stored
+from poolscope.llm.tables import slices, stored
 
 
 class Pattern(NamedTuple):
@@ -160,7 +160,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part = encoder(tokenizer, spaces=True), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             keys, pieces, starts, lengths, sums, ranks = [], [], [], [], [], []
             for key, ids in zip(batch.column(0).to_pylist(), code.encode(batch.column(1).to_pylist()), strict=True):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")

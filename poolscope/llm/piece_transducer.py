@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.llm.encoding import WordCache
+from poolscope.llm.tables import slices
 
 SPACE = "▁"
 #: Remembered piece pairs, at most.
@@ -167,7 +168,7 @@ def piece_summary(documents: DataFrame, model: str) -> DataFrame:
     """
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = transducer(model)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 ids = code.encode(text)

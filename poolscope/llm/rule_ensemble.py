@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.llm.hashing import batch_words, windows
+from poolscope.llm.tables import slices
 
 #: Statistics of a text, all from its characters and words alone.
 STATISTICS = ("log_words", "word_length", "symbol_rate", "bar_rate", "shout_rate", "capital_share", "digit_share",
@@ -57,7 +58,7 @@ def _statistics(text: str | None, words: np.ndarray) -> tuple[float, ...]:
 def with_statistics(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the statistics of each whole text; a null text counts as empty."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(1)
             rows = [_statistics(t, w) for t, w in zip(texts.to_pylist(), batch_words(texts), strict=True)]
             values = np.array(rows, np.float64).reshape(len(rows), len(STATISTICS))

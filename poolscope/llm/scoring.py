@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from poolscope.llm.attention import WINDOW, Weights, log_probabilities, new_weights, train, windows
 from poolscope.llm.encoding import WordCache
 from poolscope.llm.hashing import batch_words
-from poolscope.llm.tables import stored
+from poolscope.llm.tables import slices, stored
 
 #: Subword ids: the single bytes and the first merges of the vocabulary. One more id ends a text.
 RANKS = 2047
@@ -76,7 +76,7 @@ def _streams(texts: pa.Array, path: str) -> Iterator[tuple[np.ndarray, np.ndarra
 def count_words(documents: DataFrame) -> DataFrame:
     """``word`` (a 64-bit hash) and its count ``n`` over all texts; hash 0 is the end of a text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words = np.concatenate([*batch_words(batch.column(0)), np.zeros(batch.num_rows, np.uint64)])
             word, n = np.unique(words, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
@@ -92,7 +92,7 @@ def training_windows(documents: DataFrame, ranks: str) -> DataFrame:
         part, seen = TaskContext.get().partitionId(), 0
         random = np.random.default_rng(part)
         held = np.zeros((room, 3, WINDOW), np.int16)
-        for batch in batches:
+        for batch in slices(batches):
             for stream, _ in _streams(batch.column(0), ranks):
                 *parts, counts = windows(stream, RANKS)
                 full = counts[:, -1] | (len(counts) == 1)
@@ -169,7 +169,7 @@ def score_texts(documents: DataFrame, training: Column, ranks: str) -> DataFrame
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, times, weights = shared.value
         part, number = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in slices(batches):
             texts, out, usual = batch.column(1), [], []
             for own in batch_words(texts):
                 own = np.append(own, np.uint64(0)).view(np.int64)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,3 +32,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def columns_only(df: DataFrame, *names: str) -> DataFrame:
     """The named columns, whatever else ``df`` holds."""
     return df.select(*(F.col(f"`{n}`") for n in names))
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of few rows, so that a worker holds few texts as Python objects at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.llm.encoding import encoder
-from poolscope.llm.tables import stored
+from poolscope.llm.tables import slices, stored
 
 BLOCK = 256
 #: Share of a block's values that its bit width must hold.
@@ -143,7 +143,7 @@ def write_token_table(documents: DataFrame, tokenizer: str, end_id: int = 1) ->
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types, strict=True)],
                                               ["part", "ids_before", "n_ids", "doc_ids", "segment"])
 
-        for batch in batches:
+        for batch in slices(batches):
             for key, ids in zip(batch.column(0).to_pylist(), code.encode(batch.column(1).to_pylist()), strict=True):
                 keys.append(key)
                 held.append(np.append(ids, np.uint32(end_id)))
