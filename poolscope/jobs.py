@@ -2,8 +2,8 @@
 
 A job reads the tables it needs from ``folder`` (one ``<name>.parquet`` per table),
 runs the operators and returns the result DataFrame without collecting it. Jobs that
-write (loads, archives, streams, compaction) work on a fresh copy of the stored
-tables under the session's checkpoint folder, so the input folder is never changed.
+write (loads, archives, streams, compaction) put new rows in a fresh folder under the
+session's checkpoint folder and read the stored tables in place, without changing them.
 """
 
 from __future__ import annotations
@@ -209,23 +209,24 @@ def history_rows(spark: SparkSession, folder: str) -> DataFrame:
     return D.history_rows(_snap(spark, folder), _pairs(spark, folder))
 
 
-def seeded_store(spark: SparkSession, folder: str, name: str = "store") -> Store:
-    """A new store under the checkpoint folder, holding a copy of the folder's tables."""
-    store = Store(spark, fresh_folder(spark, name))
-    store.seed(_tokens(spark, folder), _pairs(spark, folder), _history(spark, folder))
+def layered_store(spark: SparkSession, folder: str, name: str = "store") -> Store:
+    """A store whose new rows go under the checkpoint folder, over the folder's tables."""
+    store = Store(spark, fresh_folder(spark, name), {
+        "tokens": _tokens(spark, folder), "pairs": _pairs(spark, folder), "pair_history": _history(spark, folder)})
+    store.create()
     return store
 
 
 def load_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The token table after loading the landed snapshots."""
-    store = seeded_store(spark, folder)
+    store = layered_store(spark, folder)
     L.load_tokens(store, _snap(spark, folder).checkpoint(eager=True))
     return store.tokens()
 
 
 def load_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pair table after loading tokens, then pairs, from the landed snapshots."""
-    store = seeded_store(spark, folder)
+    store = layered_store(spark, folder)
     snap = _snap(spark, folder).checkpoint(eager=True)
     L.load_tokens(store, snap)
     L.load_pairs(store, snap)
@@ -234,7 +235,7 @@ def load_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     """History rows appended by loading the landed snapshots (after tokens and pairs)."""
-    store = seeded_store(spark, folder)
+    store = layered_store(spark, folder)
     _, appended = L.load(store, _snap(spark, folder))
     return appended
 
@@ -242,7 +243,7 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_load(spark: SparkSession, folder: str) -> DataFrame:
     """The load report of one full load of the landed snapshots."""
     landed = _landed(spark, folder)
-    store = seeded_store(spark, folder)
+    store = layered_store(spark, folder)
     snap = S.snapshot(landed).checkpoint(eager=True)
     rejects = S.rejects(landed).checkpoint(eager=True)
     store.append_rejects(rejects)
@@ -261,15 +262,15 @@ def refresh_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every history row with its pool's attributes and both tokens."""
-    return C.wide_history(_history(spark, folder), _pairs(spark, folder), _tokens(spark, folder))
+    """Every history row with its pool's attributes and both tokens; also the view v_pair_history."""
+    wide = C.wide_history(_history(spark, folder), _pairs(spark, folder), _tokens(spark, folder))
+    wide.createOrReplaceTempView("v_pair_history")
+    return wide
 
 
 def create_store(spark: SparkSession, folder: str) -> DataFrame:
     """Create the store's tables and wide view where absent; list their columns."""
-    store = seeded_store(spark, folder)
-    store.create()
-    store.register_views()
+    layered_store(spark, folder).register_views()
     return store_columns(spark)
 
 
@@ -417,7 +418,7 @@ def archive_replay(spark: SparkSession, folder: str, offset_hours: int = 2) -> D
 
 def archive_backfill(spark: SparkSession, folder: str, offset_hours: int = 2) -> DataFrame:
     """Load archived polls into a copy of the store, file by file; one report row per file."""
-    store = seeded_store(spark, folder)
+    store = layered_store(spark, folder)
     return ARC.backfill(spark, store, _archive_lines(spark, folder), offset_hours)
 
 
@@ -463,9 +464,12 @@ def hourly_screener_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_run(spark: SparkSession, folder: str, options) -> Store:
     """Run the page stream over the folder's api_pages file until it is consumed."""
-    store = seeded_store(spark, folder, "stream-store")
+    store = layered_store(spark, folder, "stream-store")
     stream = ST.page_stream(spark, folder, file_glob="api_pages.parquet")
-    ST.run_page_stream(stream, ST.PageBatchLoader(store, options), store.path("_checkpoint"), once=True)
+    loader = ST.PageBatchLoader(store, options)
+    ST.run_page_stream(stream, loader, store.path("_checkpoint"), once=True)
+    if options.load:
+        loader.flush()
     return store
 
 
@@ -478,7 +482,7 @@ def stream_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_analysis_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored analysis after the streaming load's final micro-batch."""
     store = _stream_run(spark, folder, ST.StreamOptions(analysis=True))
-    return store.table("pair_history_analysis")
+    return store.current("pair_history_analysis")
 
 
 def stream_page_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,7 +509,7 @@ def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequential_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The pair table after loading every landed poll on its own, oldest first."""
-    store = seeded_store(spark, folder)
+    store = layered_store(spark, folder)
     return L.load_sequentially(store, _snap(spark, folder))
 
 
@@ -514,17 +518,20 @@ def compact_history_day(spark: SparkSession, folder: str, day=None, files: int =
 
     Without ``day`` the oldest day of the history is compacted.
     """
-    store = seeded_store(spark, folder)
+    history = _history(spark, folder)
     if day is None:
-        day = store.history().agg(F.min(F.to_date("created_at")).alias("d")).first()["d"]
+        day = history.agg(F.min("created_at").alias("t")).first()["t"].date()
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
+    store = Store(spark, fresh_folder(spark, "compaction"))
+    store.create()
+    store.append_history(history.where(F.to_date("created_at") == F.lit(day)))
     return MT.compact_history_day(store, day, files)
 
 
 def minute_refresh(spark: SparkSession, folder: str, archive: bool = False) -> DataFrame:
     """The per-minute job over the raw pages; returns the stored analysis after the run."""
-    store = seeded_store(spark, folder)
+    store = layered_store(spark, folder)
     pages = _pages(spark, folder)
     run_time = pages.agg(F.max("created_at").alias("t")).first()["t"]
     run_time = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(run_time or 0))

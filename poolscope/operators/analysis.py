@@ -75,7 +75,12 @@ def clean_history(history: DataFrame) -> DataFrame:
 
 
 def newest_time(history: DataFrame):
-    """The newest polled minute of a history table, as a Python datetime (or None)."""
+    """The newest polled minute of a history table, as a Python datetime (or None).
+
+    Of a history partitioned by ``day``, only the newest day is read.
+    """
+    if "day" in history.columns:
+        history = history.where(F.col("day") == F.lit(history.agg(F.max("day").alias("d")).first()["d"]))
     row = history.agg(F.max(minute_floor("created_at")).alias("t")).first()
     return row["t"] if row else None
 
@@ -112,9 +117,11 @@ def fill_and_cut(history: DataFrame, newest=None, cut: bool = True) -> DataFrame
         if newest is None:
             newest = dt.datetime(1970, 1, 1)
         # The cut-off is a whole minute, so flooring created_at does not change the
-        # comparison.
-        cutoff = timestamp_literal(newest - dt.timedelta(days=1))
-        kept = clean.filter(F.col("created_at") >= cutoff)
+        # comparison. Parquet skips no rows by zone-less times, but days skip folders.
+        first = newest - dt.timedelta(days=1)
+        cutoff = timestamp_literal(first)
+        recent = history.where(F.col("day") >= F.lit(first.date())) if "day" in history.columns else history
+        kept = clean_history(recent).filter(F.col("created_at") >= cutoff)
         seeds = _seed_values(clean.filter(F.col("created_at") < cutoff))
         kept = kept.join(seeds, "pair_id", "left")
     else:
@@ -272,8 +279,8 @@ def analyse(history: DataFrame, horizons=HORIZONS, newest=None, keep_std: bool =
 
 def latest_rows(analysis: DataFrame) -> DataFrame:
     """Each pool's last analysis row (needs ``analyse(..., keep_order=True)``)."""
-    latest = analysis.groupBy("pair_id").agg(F.max("_i").alias("_last"))
-    return analysis.join(latest, "pair_id").filter(F.col("_i") == F.col("_last")).drop("_last")
+    last = F.max("_i").over(Window.partitionBy("pair_id"))
+    return analysis.withColumn("_last", last).filter(F.col("_i") == F.col("_last")).drop("_last")
 
 
 def newest_minute_report(history: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def wide_history(history: DataFrame, pairs: DataFrame, tokens: DataFrame) -> Dat
                        F.col("symbol").alias("symbol_x"))
     ty = tokens.select(F.col("id").alias("mint_y_id"), F.col("mint").alias("mint_y"),
                        F.col("symbol").alias("symbol_y"))
-    return history.join(p, "pair_id").join(tx, "mint_x_id").join(ty, "mint_y_id").select(
+    # the small tables meet first, so the history is shuffled once and never by a hot token
+    return history.join(p.join(tx, "mint_x_id").join(ty, "mint_y_id"), "pair_id").select(
         *schemas.WIDE_HISTORY_COLUMNS)
 
 

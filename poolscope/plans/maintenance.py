@@ -54,10 +54,12 @@ def minute_refresh(store: Store, pages: DataFrame, run_time, archive_path: str |
     if archive_path:
         archive_pages(pages, archive_path)
     rows = P.pool_rows(pages).checkpoint(eager=True)
-    store.append_rejects(P.bad_pages(pages).unionByName(S.rejects(rows, distinct=False)))
-    report, _ = L.load(store, S.snapshot(rows))
-    counts = report.as_dict()
-    counts["num_pages_read"] = P.latest_pages(pages).count()
-    analysis = store.replace("pair_history_analysis", A.analyse(store.history()))
+    rejects = P.bad_pages(pages).unionByName(S.rejects(rows, distinct=False)).checkpoint(eager=True)
+    store.append_rejects(rejects)
+    snap = S.snapshot(rows).checkpoint(eager=True)
+    report, _ = L.load(store, snap)
+    counts = report.as_dict() | {"num_pages_read": P.latest_pages(pages).count(),
+                                 "num_pairs_with_volume": snap.count(), "num_rejected": rejects.count()}
+    analysis = store.replace("pair_history_analysis", A.analyse(store.history(with_day=True)))
     fresh = C.freshness({"pair_history": store.history(), "api_pages": pages}, run_time)
     return counts, fresh, analysis

@@ -5,16 +5,17 @@ Layout under one root folder::
     tokens/            insert-only token dimension
     pairs/             insert-only pair dimension
     pair_history/      append-only history, partitioned by day=YYYY-MM-DD
-    pair_history_analysis/   the latest analysis, replaced on every refresh
+    pair_history_analysis/   versions of the analysis; readers take the newest complete one
     rejects/           quarantined pages and pool objects
-    raw_pages/         raw pages as landed, partitioned by micro-batch
 
 Tables are read with their declared schemas; writes are appends of new rows only, so a
-repeated load leaves every table unchanged.
+repeated load leaves every table unchanged. The page stream adds folders of its own.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -23,7 +24,6 @@ from poolscope import schemas
 from poolscope.functions.columns import utc_day
 
 HISTORY_STORED = StructType(schemas.PAIR_HISTORY.fields + [StructField("day", DateType())])
-RAW_PAGES_STORED = StructType(schemas.API_PAGE.fields + [StructField("day", DateType())])
 
 # Column defaults declared by the store.
 COLUMN_DEFAULTS = {("pairs", "hide"): "false", ("pairs", "is_blacklisted"): "false"}
@@ -41,11 +41,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Store:
-    """Tables of one deployment, rooted at ``root`` (any Hadoop file system path)."""
+    """Tables of one deployment, rooted at ``root`` (any Hadoop file system path).
+
+    ``base`` may hold existing ``tokens``, ``pairs`` and ``pair_history`` tables. They are
+    read in place together with the store's own rows, and never copied or changed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base or {}
+        self._versions: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -72,22 +78,24 @@ class Store:
                 made.append(name)
         return made
 
-    def seed(self, tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> None:
-        """Fill a new store with existing tables (one write each)."""
-        tokens.select(*schemas.TOKENS.fieldNames()).write.mode("errorifexists").parquet(self.path("tokens"))
-        pairs.select(*schemas.PAIRS.fieldNames()).write.mode("errorifexists").parquet(self.path("pairs"))
-        self._write_history(history, "errorifexists")
-
     # ---- reads ----------------------------------------------------------------------
 
+    def _over_base(self, name: str, own: DataFrame) -> DataFrame:
+        if name not in self.base:
+            return own
+        base = self.base[name]
+        if "day" in own.columns:
+            base = base.withColumn("day", utc_day("created_at"))
+        return base.select(*own.columns).unionByName(own)
+
     def tokens(self) -> DataFrame:
-        return self.spark.read.schema(schemas.TOKENS).parquet(self.path("tokens"))
+        return self._over_base("tokens", self.table("tokens", schemas.TOKENS))
 
     def pairs(self) -> DataFrame:
-        return self.spark.read.schema(schemas.PAIRS).parquet(self.path("pairs"))
+        return self._over_base("pairs", self.table("pairs", schemas.PAIRS))
 
     def history(self, with_day: bool = False) -> DataFrame:
-        df = self.spark.read.schema(HISTORY_STORED).parquet(self.path("pair_history"))
+        df = self._over_base("pair_history", self.table("pair_history", HISTORY_STORED))
         return df if with_day else df.drop("day")
 
     def history_days(self, days: list) -> DataFrame:
@@ -123,17 +131,30 @@ class Store:
         return added
 
     def append_history(self, rows: DataFrame) -> None:
-        self._write_history(rows, "append")
-
-    def _write_history(self, rows: DataFrame, mode: str) -> None:
         out = rows.select(*schemas.PAIR_HISTORY.fieldNames()).withColumn("day", utc_day("created_at"))
         # Few files for each day, and several tasks for a large day.
-        out.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(self.path("pair_history"))
+        out.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path("pair_history"))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a derived table and return it as read back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        """Publish a new version of a derived table and return it as read back.
+
+        Readers see the version before until the new one is complete. Of the versions that
+        this object wrote, the newest two stay, so that running readers can finish.
+        """
+        path = f"{self.path(name)}/{time.time_ns():020d}"
+        rows.write.parquet(path)
+        made = self._versions.setdefault(name, [])
+        made.append(path)
+        while len(made) > 2:
+            fs, old = _fs(self.spark, made.pop(0))
+            fs.delete(old, True)
+        return self.spark.read.parquet(path)
+
+    def current(self, name: str) -> DataFrame:
+        """The newest complete version of a derived table."""
+        fs, folder = _fs(self.spark, self.path(name))
+        versions = sorted((s.getPath().toString() for s in fs.listStatus(folder)), reverse=True)
+        return self.spark.read.parquet(next(v for v in versions if path_exists(self.spark, f"{v}/_SUCCESS")))
 
     def wide_history(self) -> DataFrame:
         from poolscope.operators.checks import wide_history
@@ -148,20 +169,17 @@ class Store:
 
 
 def store_columns(spark: SparkSession) -> DataFrame:
-    """Declared columns of the stored tables and the wide view, in order."""
-    rows = []
-    for table, schema in (("tokens", schemas.TOKENS), ("pairs", schemas.PAIRS),
-                          ("pair_history", schemas.PAIR_HISTORY)):
-        for i, f in enumerate(schema.fields, 1):
-            rows.append((table, f.name, i, f.dataType.simpleString().upper(), f.nullable,
-                         COLUMN_DEFAULTS.get((table, f.name))))
-    nullable_view = {"symbol_x", "symbol_y", "cumulative_fee_volume"}
-    types = {f.name: f.dataType for s in (schemas.TOKENS, schemas.PAIRS, schemas.PAIR_HISTORY)
-             for f in s.fields}
-    types.update(mint_x=types["mint"], mint_y=types["mint"], symbol_x=types["symbol"],
-                 symbol_y=types["symbol"])
-    for i, c in enumerate(schemas.WIDE_HISTORY_COLUMNS, 1):
-        rows.append(("v_pair_history", c, i, types[c].simpleString().upper(), c in nullable_view, None))
+    """Columns of the registered tables and the wide view, in order.
+
+    Names and types are those that SQL users see. Parquet keeps no NOT NULL, so whether a
+    column may be null comes from the declared schemas.
+    """
+    nullable = {"symbol_x", "symbol_y"} | {
+        f.name for s in (schemas.TOKENS, schemas.PAIRS, schemas.PAIR_HISTORY) for f in s.fields if f.nullable}
+    rows = [(table, f.name, i, f.dataType.simpleString().upper(), f.name in nullable,
+             COLUMN_DEFAULTS.get((table, f.name)))
+            for table in ("tokens", "pairs", "pair_history", "v_pair_history")
+            for i, f in enumerate(spark.table(table).schema.fields, 1)]
     return spark.createDataFrame(
         rows, "table_name STRING, column_name STRING, position INT, data_type STRING, "
               "nullable BOOLEAN, column_default STRING")

@@ -1,29 +1,30 @@
 """Continuous loading of raw API pages with Structured Streaming.
 
-Pages are read as a file stream and every micro-batch runs, in order:
+Pages are read as a file stream. Polls are kept in slots of ten minutes, and every
+micro-batch runs, in order:
 
-1. keep the batch's raw pages (``raw_pages/batch=<id>``, rewritten whole on a replay);
-2. rebuild the snapshot of every poll the batch touched, from all pages landed for it,
+1. keep the batch's raw pages (``raw_pages/slot=<s>/batch=<id>``, rewritten on a replay);
+2. rebuild the quarantine and the snapshots of the slots it touched from all their pages,
    so late and repeated pages count as in a single batch load (longest body wins);
-3. replace those polls' quarantined pages and pool objects, and their snapshot rows;
-4. load tokens, then pairs, then history (each appends only missing keys);
-5. optionally replace the stored analysis.
+3. load the slots whose wait for late pages has passed: tokens, then pairs, then history
+   (each appends only missing keys). A page later still adds its missing rows at once;
+4. optionally publish a new analysis;
+5. note which slots still wait (``progress/batch=<id>``).
 
 Every write is idempotent, so the at-least-once replay of a micro-batch after a
 failure or restart neither loses nor doubles rows. The checkpoint folder holds the
-stream's progress.
+stream's progress. ``PageBatchLoader.flush`` loads what still waits when a source ends.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import LongType, StructType
 
 from poolscope import schemas
-from poolscope.functions.columns import epoch_to_timestamp, utc_day
 from poolscope.operators import analysis as A
 from poolscope.operators import snapshot as S
 from poolscope.plans import load as L
@@ -31,19 +32,39 @@ from poolscope.plans.store import Store, path_exists
 from poolscope.sources import archive as AR
 from poolscope.sources import pages as P
 
-RAW_PAGES = schemas.with_field(schemas.API_PAGE, "batch", LongType())
-REJECTS_STORED = schemas.with_field(schemas.REJECTS, "day", DateType())
-SNAPSHOTS_STORED = schemas.with_field(schemas.SNAPSHOT, "day", DateType())
+#: Seconds of poll time in a slot.
+SLOT = 600
+REJECTS_STORED = schemas.with_field(schemas.REJECTS, "slot", LongType())
+SNAPSHOTS_STORED = schemas.with_field(schemas.SNAPSHOT, "slot", LongType())
 APPENDED = schemas.with_field(schemas.PAIR_HISTORY, "batch", LongType())
+PROGRESS = "open ARRAY<BIGINT>, newest BIGINT"
+
+
+def slot_of(name: str) -> Column:
+    """The epoch second at which a row's slot begins; -1 for rows without a poll time."""
+    return F.coalesce(F.col(name) - F.pmod(name, F.lit(SLOT)), F.lit(-1)).cast("bigint")
+
+
+def slot_of_time(name: str) -> Column:
+    """The same for a zone-less UTC time."""
+    return F.coalesce(F.unix_date(F.to_date(name)).cast("bigint") * 86400 + F.hour(name) * 3600
+                      + F.floor(F.minute(name) * 60 / SLOT) * SLOT, F.lit(-1)).cast("bigint")
+
+
+def _write_slots(rows: DataFrame, path: str, *parts: str) -> None:
+    """Replace the partitions that ``rows`` touch; a large slot is written by several tasks."""
+    rows.hint("rebalance", "slot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *parts).parquet(path)
 
 
 def page_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw pages landing as Parquet files in ``folder`` (declared schema)."""
+                max_files_per_trigger: int = 1000) -> DataFrame:
+    """Raw pages landing as Parquet files in ``folder`` (declared schema).
+
+    The file limit bounds a micro-batch after an outage; the next one goes on from there.
+    """
     reader = spark.readStream.schema(schemas.API_PAGE).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 @dataclass
@@ -52,6 +73,8 @@ class StreamOptions:
     quarantine: bool = True
     snapshots: bool = True
     analysis: bool = False
+    #: Seconds of poll time that a slot waits for late pages before it is loaded.
+    wait: int = SLOT
 
 
 class PageBatchLoader:
@@ -61,53 +84,65 @@ class PageBatchLoader:
         self.store = store
         self.options = options or StreamOptions()
 
-    # ---- per-poll state -------------------------------------------------------------
-
-    def _raw_pages(self) -> DataFrame:
-        return self.store.table("raw_pages", RAW_PAGES).drop("batch")
-
-    def _replace_polls(self, name: str, rows: DataFrame, polls: list, schema) -> None:
-        """Replace the rows of ``polls`` in table ``name`` (partitioned by day)."""
-        spark = self.store.spark
-        days = sorted({p.date() for p in polls})
-        if path_exists(spark, self.store.path(name)):
-            old = self.store.table(name, schema).filter(F.col("day").isin(days))
-            keep = old.filter(~epoch_to_timestamp("created_at").isin(polls)) \
-                if dict(old.dtypes)["created_at"] == "bigint" else old.filter(~F.col("created_at").isin(polls))
-            rows = keep.unionByName(rows.select(*schema.fieldNames()))
-        rows = rows.select(*schema.fieldNames()).checkpoint(eager=True)
-        # a day without rows is written as one empty row, which readers skip: a dynamic
-        # overwrite would leave its old rows
-        there = {r["day"] for r in rows.select("day").distinct().collect()}
-        gone = [(d,) for d in days if d not in there]
-        rows = rows.unionByName(spark.createDataFrame(gone, "day date"), allowMissingColumns=True)
-        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(self.store.path(name))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    def _replace_slots(self, name: str, rows: DataFrame, slots: list[int]) -> None:
+        """Replace the rows of ``slots`` in table ``name`` by ``rows``, which have their slot.
+
+        Each slot also gets one empty row, which readers skip: a dynamic overwrite would
+        leave the old rows of a slot that has none now.
+        """
+        empty = self.store.spark.createDataFrame([(s,) for s in slots], "slot BIGINT")
+        _write_slots(rows.unionByName(empty, allowMissingColumns=True), self.store.path(name), "slot")
+
+    def _read_slots(self, name: str, schema: StructType, slots: list[int]) -> DataFrame:
+        """Some slots of a table; the folders of others are not even listed."""
+        path = self.store.path(name)
+        reader = self.store.spark.read.schema(schema).option("basePath", path)
+        return reader.parquet(*(f"{path}/slot={s}" for s in slots)).select(*schema.fieldNames())
+
+    def _open_slots(self, batch_id: int) -> tuple[list[int], int]:
+        """The slots not loaded after a micro-batch, and the newest slot seen by then."""
+        path = f"{self.store.path('progress')}/batch={batch_id}"
+        if not path_exists(self.store.spark, path):
+            return [], 0
+        row = self.store.spark.read.schema(PROGRESS).parquet(path).first()
+        return row["open"], row["newest"]
+
+    def _load_slots(self, slots: list[int], batch_id: int) -> None:
         store = self.store
-        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .parquet(f"{store.path('raw_pages')}/batch={batch_id}")
-        polls_epoch = [r["created_at"] for r in batch.select("created_at").distinct().collect()]
-        if not polls_epoch:
-            return
-        pages = self._raw_pages().filter(F.col("created_at").isin(polls_epoch))
-        rows = P.pool_rows(pages).checkpoint(eager=True)
-        poll_times = [r["t"] for r in spark.createDataFrame([(p,) for p in polls_epoch], "e BIGINT")
-                      .select(epoch_to_timestamp("e").alias("t")).collect()]
-        if self.options.quarantine:
-            rejects = P.bad_pages(pages).unionByName(S.rejects(rows, distinct=False))
-            rejects = rejects.withColumn("day", utc_day(epoch_to_timestamp("created_at")))
-            self._replace_polls("rejects", rejects, poll_times, REJECTS_STORED)
-        snap = S.snapshot(rows).checkpoint(eager=True)
-        if self.options.snapshots:
-            state = snap.withColumn("day", utc_day("created_at"))
-            self._replace_polls("snapshots", state, poll_times, SNAPSHOTS_STORED)
-        if self.options.load:
+        if slots and self.options.load:
+            snap = self._read_slots("snapshots", schemas.SNAPSHOT, slots).where("address is not null")
             L.load(store, snap, keep=f"{store.path('appended')}/batch={batch_id}")
-        if self.options.analysis:
-            store.replace("pair_history_analysis", A.analyse(store.history()))
+        if self.options.analysis and (slots or not path_exists(store.spark, store.path("pair_history_analysis"))):
+            store.replace("pair_history_analysis", A.analyse(store.history(with_day=True)))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, store, options = batch.sparkSession, self.store, self.options
+        batch = batch.withColumns({"slot": slot_of("created_at"), "batch": F.lit(batch_id).cast("bigint")})
+        slots = sorted(r["slot"] for r in batch.select("slot").distinct().collect())
+        if slots:
+            _write_slots(batch, store.path("raw_pages"), "slot", "batch")
+            pages = self._read_slots("raw_pages", schemas.API_PAGE, slots)
+            rows = P.pool_rows(pages).checkpoint(eager=True)
+            if options.quarantine:
+                bad = P.bad_pages(pages).unionByName(S.rejects(rows, distinct=False))
+                self._replace_slots("rejects", bad.withColumn("slot", slot_of("created_at")), slots)
+            if options.snapshots or options.load:
+                snap = S.snapshot(rows)
+                self._replace_slots("snapshots", snap.withColumn("slot", slot_of_time("created_at")), slots)
+        waiting, newest = self._open_slots(batch_id - 1)
+        newest = max([newest, *slots])
+        due = {s for s in {*waiting, *slots} if s + SLOT + options.wait <= newest}
+        self._load_slots(sorted(due), batch_id)
+        spark.createDataFrame([(sorted({*waiting, *slots} - due), newest)], PROGRESS).coalesce(1).write.mode(
+            "overwrite").parquet(f"{store.path('progress')}/batch={batch_id}")
+
+    def flush(self) -> None:
+        """Load the polls that still wait for late pages, as after the last page of a source.
+
+        A later batch may load the same polls again, which adds only what is missing.
+        """
+        last = self.store.table("progress").agg(F.max("batch").alias("b")).first()["b"]
+        self._load_slots(self._open_slots(last)[0], -1 - last)
 
 
 def run_page_stream(stream: DataFrame, loader: PageBatchLoader, checkpoint: str,
@@ -146,8 +181,8 @@ def appended_history(store: Store) -> DataFrame:
 
 
 def quarantine(store: Store) -> DataFrame:
-    return store.table("rejects", REJECTS_STORED).where("created_at is not null").drop("day")
+    return store.table("rejects", REJECTS_STORED).where("reason is not null").drop("slot")
 
 
 def snapshot_state(store: Store) -> DataFrame:
-    return store.table("snapshots", SNAPSHOTS_STORED).where("created_at is not null").drop("day")
+    return store.table("snapshots", SNAPSHOTS_STORED).where("address is not null").drop("slot")

@@ -1,10 +1,14 @@
 """Loads that meet faults: replays, pages completed later, text after a page's JSON, changing clocks."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from poolscope import jobs
 from poolscope.functions.columns import hour_floor, minute_floor
+from poolscope.operators import analysis as A
 from poolscope.operators import snapshot as S
+from poolscope.plans import load as L
 from poolscope.plans.store import Store
 from poolscope.sources import pages as P
 from poolscope.sources.tables import read_table
@@ -32,12 +36,14 @@ def test_floors_ignore_the_clocks_of_the_session_zone(spark):
 
 def test_a_replayed_batch_reports_the_same_rows(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    store = jobs.seeded_store(spark, folder, "replay-test")
+    store = jobs.layered_store(spark, folder, "replay-test")
     pages = read_table(spark, folder, "api_pages")
     loader = ST.PageBatchLoader(store)
     loader(pages, 0)
+    loader.flush()
     first, stored = ST.appended_history(store).count(), store.history().count()
     loader(pages, 0)
+    loader.flush()
     assert first > 0
     assert (ST.appended_history(store).count(), store.history().count()) == (first, stored)
 
@@ -53,3 +59,62 @@ def test_a_complete_copy_clears_the_quarantine_of_a_cut_page(spark, tmp_path):
     loader(spark.createDataFrame([(1_777_777_777, 0, '{"pairs": [], "total": 0}')], schema), 1)
     assert ST.quarantine(store).count() == 0
     assert ST.snapshot_state(store).count() == S.snapshot(P.pool_rows(store.table("raw_pages"))).count() == 0
+
+
+def _listing(liquidity: str) -> str:
+    """A made-up page that lists one active pool."""
+    return json.dumps({"pairs": [{
+        "address": "P1", "name": "AA-BB", "mint_x": "mA", "mint_y": "mB", "bin_step": 1, "base_fee_percentage": "1",
+        "liquidity": liquidity, "cumulative_trade_volume": "5", "cumulative_fee_volume": "1", "current_price": 2.0,
+        "hide": False, "is_blacklisted": False, "volume": {"hour_24": 3.0}}], "total": 1})
+
+
+def test_a_lower_page_that_lands_later_gives_the_values(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.create()
+    loader = ST.PageBatchLoader(store)
+    schema, poll = "created_at BIGINT, page INT, body STRING", 1_777_777_200
+    loader(spark.createDataFrame([(poll, 1, _listing("999"))], schema), 0)
+    assert store.history().count() == 0
+    loader(spark.createDataFrame([(poll, 0, _listing("100"))], schema), 1)
+    # a much later poll ends the wait of the first
+    loader(spark.createDataFrame([(poll + 3600, 0, _listing("50"))], schema), 2)
+    assert [r.liquidity for r in store.history().collect()] == [100.0]
+    loader.flush()
+    assert sorted(r.liquidity for r in ST.appended_history(store).collect()) == [50.0, 100.0]
+
+
+def test_a_load_writes_new_rows_only_and_leaves_the_base_alone(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    store = jobs.layered_store(spark, folder, "layer-test")
+    report, appended = L.load(store, jobs._snap(spark, folder))
+    written = spark.read.parquet(store.path("pair_history"))
+    assert 0 < written.count() == appended.count() == report.new_pair_history_added
+    assert store.history().count() == jobs._history(spark, folder).count() + appended.count()
+
+
+def test_readers_keep_the_old_version_until_the_new_one_is_complete(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.replace("totals", spark.range(3))
+    # a folder as a stopped write leaves it, without its mark of success
+    (tmp_path / "totals" / "99999999999999999999").mkdir()
+    assert store.current("totals").count() == 3
+    for n in (4, 5, 6):
+        store.replace("totals", spark.range(n))
+    assert store.current("totals").count() == 6
+    assert len(list((tmp_path / "totals").iterdir())) == 3
+
+
+def test_the_analysis_of_a_partitioned_history_reads_recent_days_only(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.create()
+    rows = spark.sql("""SELECT timestamp_ntz'2026-03-01 00:00:00' + make_dt_interval(0, cast(id as int)) AS created_at,
+        1L AS pair_id, 1D AS price, cast(id AS double) AS liquidity, cast(id AS double) AS cumulative_trade_volume,
+        cast(id AS double) AS cumulative_fee_volume FROM range(200)""")
+    store.append_history(rows)
+    history = store.history(with_day=True)
+    assert A.newest_time(history) == A.newest_time(rows)
+    kept = A.trailing_day(history)
+    assert kept.exceptAll(A.trailing_day(rows)).isEmpty() and kept.count() == 25
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "day#" in plan.split("PartitionFilters: [", 1)[1].split("]")[0]

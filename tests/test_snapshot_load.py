@@ -170,7 +170,7 @@ def test_stream_load_survives_restarts_and_relanded_pages(spark, data_root, tmp_
     pages = jobs._pages(spark, folder)
     landing = str(tmp_path / "landing")
     polls = sorted(r.created_at for r in pages.select("created_at").distinct().collect())
-    store = jobs.seeded_store(spark, folder, "stream-test")
+    store = jobs.layered_store(spark, folder, "stream-test")
     loader = ST.PageBatchLoader(store)
     ckpt = store.path("_checkpoint")
     # Land the first two polls, run, then land the rest plus a repeat of the first poll.
@@ -179,8 +179,9 @@ def test_stream_load_survives_restarts_and_relanded_pages(spark, data_root, tmp_
     pages.filter(~F.col("created_at").isin(polls[:2])).write.parquet(f"{landing}/part2")
     pages.filter(F.col("created_at") == polls[0]).write.parquet(f"{landing}/part3")
     ST.run_page_stream(ST.page_stream(spark, landing + "/*"), loader, ckpt, once=True)
+    loader.flush()
     streamed = ST.appended_history(store)
-    batch = jobs.seeded_store(spark, folder, "batch-test")
+    batch = jobs.layered_store(spark, folder, "batch-test")
     _, expected = L.load(batch, S.snapshot(P.pool_rows(pages)))
     assert streamed.count() == expected.count()
     assert streamed.exceptAll(expected).count() == 0
@@ -202,7 +203,7 @@ def test_matches_reference_sql(spark, data_root, scale, name):
 
 def test_load_history_is_idempotent_on_given_tables(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    store = jobs.seeded_store(spark, folder, "idem")
+    store = jobs.layered_store(spark, folder, "idem")
     snap = jobs._snap(spark, folder)
     first, _ = L.load(store, snap)
     again, appended = L.load(store, snap)
@@ -224,9 +225,9 @@ def test_sequential_loads_equal_poll_by_poll_replay(spark, data_root, scale):
     polls = sorted(r.created_at for r in snap.select("created_at").distinct().collect())
     chosen = sorted(firsts | set(polls[:2]))[:6]
     subset = snap.filter(F.col("created_at").isin(chosen)).checkpoint(eager=True)
-    together = jobs.seeded_store(spark, folder, "together")
+    together = jobs.layered_store(spark, folder, "together")
     L.load_sequentially(together, subset)
-    one_by_one = jobs.seeded_store(spark, folder, "one-by-one")
+    one_by_one = jobs.layered_store(spark, folder, "one-by-one")
     for poll in chosen:
         part = subset.filter(F.col("created_at") == F.lit(poll.isoformat(sep=" ")).cast("timestamp_ntz"))
         L.load_tokens(one_by_one, part)
