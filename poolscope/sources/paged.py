@@ -13,6 +13,8 @@ from __future__ import annotations
 import importlib
 import sys
 import time
+import urllib.parse
+import urllib.request
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,30 +48,37 @@ class ParquetPageTransport:
     answers with an empty listing.
     """
 
-    _cache: dict[str, dict] = {}
-
     def __init__(self, path: str):
         self.path = path
 
-    def _index(self) -> dict:
-        index = self._cache.get(self.path)
-        if index is None:
-            import pyarrow.parquet as pq
-            table = pq.read_table(self.path, columns=["created_at", "page", "body"]).to_pydict()
-            index = {}
-            for c, p, b in zip(table["created_at"], table["page"], table["body"]):
-                key = (int(c), int(p))
-                if key not in index or (len(b), b) > (len(index[key]), index[key]):
-                    index[key] = b
-            self._cache[self.path] = index
-        return index
+    def fetch(self, created_at: int, page: int) -> str:
+        import pyarrow.dataset as ds
+        asked = (ds.field("created_at") == int(created_at)) & (ds.field("page") == int(page))
+        bodies = ds.dataset(self.path).to_table(columns=["body"], filter=asked).column("body").to_pylist()
+        return max(bodies, key=lambda b: (len(b), b), default=EMPTY_BODY)
+
+
+class HttpPageTransport:
+    """Asks a paged JSON API for its current listing: ``<url>?page=<n>&limit=<size>``.
+
+    A request that takes over 30 seconds or is answered by another status than 200 fails,
+    and is then retried like any other failure.
+    """
+
+    def __init__(self, url: str, limit: int = 100, timeout: float = 30,
+                 opener: Callable = urllib.request.urlopen):
+        self.url, self.limit, self.timeout, self.opener = url, limit, timeout, opener
 
     def fetch(self, created_at: int, page: int) -> str:
-        return self._index().get((int(created_at), int(page)), EMPTY_BODY)
+        query = urllib.parse.urlencode({"page": page, "limit": self.limit})
+        with self.opener(f"{self.url}?{query}", timeout=self.timeout) as answer:
+            if answer.status != 200:
+                raise OSError(f"page {page} was answered with status {answer.status}")
+            return answer.read().decode("utf-8")
 
 
 # Transports known by a short name; others are given as 'module:Class'.
-TRANSPORTS = {"parquet": ParquetPageTransport}
+TRANSPORTS = {"parquet": ParquetPageTransport, "http": HttpPageTransport}
 
 
 def load_transport(spec: str, argument: str):
@@ -128,7 +137,7 @@ def fetch_poll(spark: SparkSession, created_at: int, transport: str, transport_a
                first_wait: float = 0.5) -> DataFrame:
     """Fetch one poll wave by wave; returns (created_at, page, wave, body) of every page asked.
 
-    ``transport`` is a registered name ('parquet') or 'module:Class' importable on the
+    ``transport`` is a registered name ('parquet', 'http') or 'module:Class' importable on the
     executors.
     """
     # Ship this module's reader and transports by value, so executors need no install.

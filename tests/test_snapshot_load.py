@@ -1,3 +1,4 @@
+import io
 import json
 
 import pytest
@@ -10,7 +11,7 @@ from poolscope.operators import snapshot_sql as Q
 from poolscope.plans import load as L
 from poolscope.plans.store import Store
 from poolscope.sources import pages as P
-from poolscope.sources.paged import fetch_with_retry
+from poolscope.sources.paged import HttpPageTransport, fetch_with_retry
 from tests.helpers import compare_with_sql
 
 
@@ -155,6 +156,25 @@ def test_retry_waits_double():
         fetch_with_retry(lambda: (_ for _ in ()).throw(OSError("down")), attempts=3, sleep=waits.append)
 
 
+def test_http_transport_checks_the_status():
+    asked = []
+
+    class Answer(io.BytesIO):
+        status = 200
+
+    def opener(url, timeout):  # made-up answers in place of a server
+        asked.append((url, timeout))
+        answer = Answer('{"pairs": [], "total": 0}'.encode())
+        answer.status = 200 if len(asked) == 1 else 503
+        return answer
+
+    transport = HttpPageTransport("https://api.example/pools", opener=opener)
+    assert transport.fetch(0, 7) == '{"pairs": [], "total": 0}'
+    assert asked == [("https://api.example/pools?page=7&limit=100", 30)]
+    with pytest.raises(OSError, match="503"):
+        transport.fetch(0, 8)
+
+
 def test_paged_source_matches_page_cutoff(spark, data_root):
     folder = f"{data_root}/sf0.1"
     asked = jobs.paged_source(spark, folder)
