@@ -3,12 +3,13 @@
 Words are lower-cased (A-Z) and spelled in subword ids of a public vocabulary's first ranks.
 The model is trained in rounds: every part of the corpus trains it on windows spread over
 all its texts, and the weights are averaged. Word counts cover all training texts. They
-give the baseline, and half the weight of a common word's probability in the score.
+give the baseline, and half the weight of a known word's probability in the score.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 from array import array
 from collections.abc import Iterator
 
@@ -145,6 +146,28 @@ def fit_attention(documents: DataFrame, ranks: str) -> Weights:
     return weights
 
 
+def _spelled(texts: pa.Array, ranks: str, weights: Weights) -> np.ndarray:
+    """The model's natural log probability of every token of all texts, in order."""
+    out, held, size = [], [], 0
+
+    def flush() -> None:
+        ids, before, targets, counted = (np.concatenate(x) for x in zip(*(h[1] for h in held), strict=True))
+        parts = [log_probabilities(weights, ids[at:at + 64], before[at:at + 64], targets[at:at + 64])[counted[at:at + 64]]
+                 for at in range(0, len(ids), 64)]
+        sizes = np.concatenate([h[0] for h in held])
+        out.append(np.add.reduceat(np.concatenate(parts).astype(np.float64), np.cumsum(sizes) - sizes))
+
+    for stream, sizes in _streams(texts, ranks):
+        held.append((sizes, windows(stream, RANKS)))
+        size += len(stream)
+        if size > 1 << 16:
+            flush()
+            held, size = [], 0
+    if held:
+        flush()
+    return np.concatenate(out)
+
+
 def score_texts(documents: DataFrame, training: Column, ranks: str) -> DataFrame:
     """Score every row's whole text, after learning from the rows where ``training`` holds.
 
@@ -154,7 +177,8 @@ def score_texts(documents: DataFrame, training: Column, ranks: str) -> DataFrame
     the end alone; a null ``training`` holds the row out. Repeated rows are scored alike.
 
     Common words are counted in each worker; only the rarer ones, few in each text, are
-    joined with the counts, so no key of that join holds many rows.
+    joined with the counts, so no key of that join holds many rows. They bring along the
+    model's probabilities, so that both scores treat all known words alike.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     learned = rows.where("training")
@@ -170,54 +194,50 @@ def score_texts(documents: DataFrame, training: Column, ranks: str) -> DataFrame
         words, times, weights = shared.value
         part, number = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            texts, out, usual = batch.column(1), [], []
-            for own in batch_words(texts):
-                own = np.append(own, np.uint64(0)).view(np.int64)
-                place = np.minimum(np.searchsorted(words, own), max(len(words) - 1, 0))
-                found = words[place] == own if len(words) else np.zeros(len(own), bool)
-                rare, n = np.unique(own[~found], return_counts=True)
-                usual.append(np.full(len(own), -np.inf))
-                usual[-1][found] = np.log((times[place[found]] + 1) / floor)
-                base = usual[-1][found].sum() / np.log(10)
-                out.append((part << 33 | number, len(own), int(found.sum()), float(base), rare, n))
-                number += 1
-            sums = np.zeros(len(out))
-            held, size = [], 0
-
-            def flush() -> None:
-                ids, before, targets, counted = (np.concatenate(x) for x in zip(*(h[2] for h in held), strict=True))
-                parts = [log_probabilities(weights, ids[at:at + 64], before[at:at + 64], targets[at:at + 64])[counted[at:at + 64]]
-                         for at in range(0, len(ids), 64)]
-                sizes = np.concatenate([h[1] for h in held])
-                spelled = np.add.reduceat(np.concatenate(parts).astype(np.float64), np.cumsum(sizes) - sizes)
-                both = np.logaddexp(spelled, np.concatenate([usual[h[0]] for h in held])) - np.log(2)
-                tokens = np.array([len(h[1]) for h in held])
-                sums[[h[0] for h in held]] = np.add.reduceat(both, np.cumsum(tokens) - tokens)
-
-            for k, (stream, sizes) in enumerate(_streams(texts, ranks)):
-                held.append((k, sizes, windows(stream, RANKS)))
-                size += len(stream)
-                if size > 1 << 16:
-                    flush()
-                    held, size = [], 0
-            if held:
-                flush()
-            key, n_tokens, known, base, rare, n = zip(*out, strict=True) if out else [()] * 6
+            if not batch.num_rows:
+                continue
+            texts, rows = batch.column(1), batch.num_rows
+            tokens = [np.append(own, np.uint64(0)).view(np.int64) for own in batch_words(texts)]
+            n_tokens = np.array([len(own) for own in tokens])
+            token, text = np.concatenate(tokens), np.repeat(np.arange(rows), n_tokens)
+            spelled = _spelled(texts, ranks, weights)
+            place = np.minimum(np.searchsorted(words, token), max(len(words) - 1, 0))
+            found = words[place] == token if len(words) else np.zeros(len(token), bool)
+            usual = np.log((times[place[found]] + 1) / floor)
+            known, base, both = (np.bincount(text[found], x, rows) for x in (
+                None, usual, np.logaddexp(spelled[found], usual) - np.log(2)))
+            # the other tokens, by text and word: each word once, with what every place of it has
+            text, token, spelled = text[~found], token[~found], spelled[~found]
+            order = np.lexsort((token, text))
+            text, token, spelled = text[order], token[order], spelled[order]
+            first = np.flatnonzero(np.diff(text, prepend=-1).astype(bool) | (np.diff(token, prepend=0) != 0))
+            each = pa.ListArray.from_arrays(pa.array(np.append(first, len(token)), pa.int32()), pa.array(spelled))
+            bounds = pa.array(np.searchsorted(text[first], np.arange(rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key, pa.int64()), batch.column(0), batch.column(2), pa.array(n_tokens, pa.int64()),
-                 pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(sums / np.log(10)),
-                 pa.array(rare, pa.list_(pa.int64())), pa.array(n, pa.list_(pa.int64()))],
-                ["row", "doc_id", "training", "n_tokens", "known", "base", "score", "rare", "times"])
+                [pa.array(part << 33 | number + np.arange(rows)), batch.column(0), batch.column(2), pa.array(n_tokens),
+                 pa.array(known), pa.array(base / np.log(10)), pa.array(both / np.log(10)),
+                 pa.ListArray.from_arrays(bounds, pa.array(token[first])), pa.ListArray.from_arrays(bounds, each)],
+                ["row", "doc_id", "training", "n_tokens", "known", "base", "score", "rare", "spelled"])
+            number += rows
 
     scored = stored(rows.select("doc_id", "text", "training").mapInArrow(
         score, "row long, doc_id long, training boolean, n_tokens long, known long, base double, score double, "
-               "rare array<bigint>, times array<bigint>"), "scores")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
-        "row", F.col("r.rare").alias("word"), F.col("r.times").alias("times"))
+               "rare array<bigint>, spelled array<array<double>>"), "scores")
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "spelled")).alias("r")).select(
+        "row", F.col("r.rare").alias("word"), F.col("r.spelled").alias("spelled"))
+    times, usual = F.size("spelled"), F.log((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(floor)))
+
+    def both(x: Column) -> Column:
+        """Log of the mean of both probabilities; a word never seen in training has the spelled one alone."""
+        more = F.greatest(x, usual) + F.log1p(F.exp(-F.abs(x - usual)))
+        return F.when(F.col("n") > 0, more).otherwise(x) - math.log(2)
+
     part = (rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(floor)))).alias("rest")))
+        F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more"),
+        F.sum(times * usual / math.log(10)).alias("rest"),
+        F.sum(F.aggregate("spelled", F.lit(0.0), lambda total, x: total + both(x)) / math.log(10)).alias("mixed")))
     zero = F.lit(0)
-    return scored.drop("rare", "times").join(part, "row", "left").select(
+    return scored.drop("rare", "spelled").join(part, "row", "left").select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", (F.col("known") + F.coalesce("more", zero)).alias("n_known"),
-        F.lit(size).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rest", zero)).alias("base_score"), "score")
+        F.lit(size).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rest", zero)).alias("base_score"),
+        (F.col("score") + F.coalesce("mixed", zero)).alias("score"))

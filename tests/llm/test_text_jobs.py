@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from poolscope.llm import attention, jobs, line_dedup, line_rules, rule_ensemble
+from poolscope.llm import attention, jobs, line_dedup, line_rules, rule_ensemble, scoring
 from poolscope.llm.encoding import TextEncoder
 from poolscope.llm.hilbert import hilbert_positions, hilbert_shards
 from poolscope.llm.near_duplicates import near_duplicates
@@ -235,3 +235,15 @@ def test_scores_and_baseline(spark):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id % 2 == 1, len(own), sum(counts[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(base) and np.isfinite(r.score) and r.score < 0
     assert len(rows) == 13 and score_texts(empty_rows(spark), training, path).count() == 0
+
+
+def test_rare_words_count_like_common_ones(spark, monkeypatch):
+    path = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    data, training = odd_rows(spark).where("doc_id <> 13"), F.col("doc_id") % 2 == 0
+    weights = attention.new_weights(scoring.RANKS + 1)
+    monkeypatch.setattr(scoring, "fit_attention", lambda *_: weights)
+    found = []
+    for common in (scoring.COMMON, 0):  # with 0, no word is common
+        monkeypatch.setattr(scoring, "COMMON", common)
+        found.append({r.doc_id: (r.n_known, r.base_score, r.score) for r in score_texts(data, training, path).collect()})
+    assert all(found[1][i] == pytest.approx(row) for i, row in found[0].items())
