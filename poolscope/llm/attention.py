@@ -6,6 +6,8 @@ of 64 ids, then one of its members, so no step is as wide as the vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 #: Ids in a window, and how many of them repeat the end of the window before.
@@ -76,11 +78,12 @@ def log_probabilities(w: Weights, ids: np.ndarray, before: np.ndarray, targets:
     return out.reshape(targets.shape)
 
 
-def gradient(w: Weights, ids: np.ndarray, before: np.ndarray, targets: np.ndarray) -> Weights:
-    """Gradient of the mean negative log probability of the targets."""
+def gradient(w: Weights, ids: np.ndarray, before: np.ndarray, targets: np.ndarray,
+             counts: np.ndarray | bool = True) -> Weights:
+    """Gradient of the mean negative log probability of the targets that count."""
     o, x, q, k, v, seen, h, u = _read(w, ids, before)
-    shape, flat = o.shape, targets.reshape(-1)
-    o, n = o.reshape(-1, WIDTH), len(flat)
+    shape, counted = o.shape, np.flatnonzero(np.broadcast_to(counts, targets.shape))
+    o, flat, n = o.reshape(-1, WIDTH)[counted], targets.reshape(-1)[counted], len(counted)
     g = {name: np.zeros_like(a) for name, a in w.items()}
     error = _softmax(o @ w["group"] + w["group_bias"])
     error[np.arange(n), flat // GROUP] -= 1
@@ -93,6 +96,8 @@ def gradient(w: Weights, ids: np.ndarray, before: np.ndarray, targets: np.ndarra
         error /= n
         g["member"][j], g["member_bias"][j] = o[places].T @ error, error.sum(0)
         do[places] += error @ w["member"][j].T
+    some, do = do, np.zeros((targets.size, WIDTH), do.dtype)
+    do[counted] = some
     u, h = u.reshape(-1, HIDDEN), h.reshape(-1, WIDTH)
     g["out"] = u.T @ do
     du = (do @ w["out"].T) * (u > 0)
@@ -130,8 +135,8 @@ def windows(stream: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return padded[at + 1], padded[at], padded[at + 2], counts
 
 
-def train(w: Weights, batches: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float) -> Weights:
-    """Adam steps, one for each batch, on a copy of the weights."""
+def train(w: Weights, batches: Iterable[tuple[np.ndarray, ...]], rate: float) -> Weights:
+    """Adam steps, one for each batch (what ``windows`` returns), on a copy of the weights."""
     w = {n: a.copy() for n, a in w.items()}
     m, s = ({n: np.zeros_like(a) for n, a in w.items()} for _ in range(2))
     for t, batch in enumerate(batches, 1):

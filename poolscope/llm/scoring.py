@@ -92,12 +92,10 @@ def training_windows(documents: DataFrame, ranks: str) -> DataFrame:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), 0
         random = np.random.default_rng(part)
-        held = np.zeros((room, 3, WINDOW), np.int16)
+        held = np.zeros((room, 4, WINDOW), np.int16)
         for batch in slices(batches):
             for stream, _ in _streams(batch.column(0), ranks):
-                *parts, counts = windows(stream, RANKS)
-                full = counts[:, -1] | (len(counts) == 1)
-                found = np.stack(parts, axis=1)[full]
+                found = np.stack(windows(stream, RANKS), axis=1)
                 # each window so far is held with the same chance
                 place = np.arange(seen, seen + len(found))
                 place = np.where(place < room, place, (random.random(len(found)) * (place + 1)).astype(np.int64))
@@ -124,9 +122,9 @@ def fit_attention(documents: DataFrame, ranks: str) -> Weights:
         def learn(batches: Iterator[pa.RecordBatch], start: Weights = weights, turn: int = turn) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.column(0):
-                    held = np.frombuffer(row.as_buffer(), np.int16).reshape(-1, 3, WINDOW)
+                    held = np.frombuffer(row.as_buffer(), np.int16).reshape(-1, 4, WINDOW)
                     places = np.arange(turn * STEPS * BATCH, (turn + 1) * STEPS * BATCH) % len(held)
-                    sets = held[places].astype(np.int64).reshape(STEPS, BATCH, 3, WINDOW)
+                    sets = held[places].astype(np.int64).reshape(STEPS, BATCH, 4, WINDOW)
                     learned = train(start, [tuple(s.transpose(1, 0, 2)) for s in sets], 0.01 * 0.5 ** turn)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(range(len(names)), pa.int32()),

@@ -216,6 +216,14 @@ def test_attention_gradient():
         assert slope[place] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-3)
 
 
+def test_only_counted_targets_train():
+    random, weights = np.random.default_rng(0), attention.new_weights(128)
+    ids, before, targets = random.integers(0, 128, (3, 3, 10))
+    counts = np.arange(10) < np.array([[10], [4], [1]])
+    slopes = [attention.gradient(weights, ids, before, np.where(counts, targets, filler), counts) for filler in (5, 99)]
+    assert all((slopes[0][n] == slopes[1][n]).all() for n in weights)
+
+
 def test_windows_score_each_id_once():
     for n in (1, 8, 63, 64, 65, 500):
         _, _, targets, counted = attention.windows(np.arange(n), 999)
