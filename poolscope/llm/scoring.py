@@ -1,9 +1,9 @@
 """Scores of whole texts by an attention model trained on the corpus, beside a word-count baseline.
 
 Words are lower-cased (A-Z) and spelled in subword ids of a public vocabulary's first ranks.
-The model is trained in rounds: every part of the corpus trains it on windows spread over
-all its texts, and the weights are averaged. Word counts cover all training texts. They
-give the baseline, and half the weight of a known word's probability in the score.
+The model is trained in rounds on every window of all training texts: each part of them
+trains it, and the weights are averaged. Word counts cover all training texts. They give
+the baseline, and half the weight of a known word's probability in the score.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,10 @@ from poolscope.llm.tables import slices, stored
 
 #: Subword ids: the single bytes and the first merges of the vocabulary. One more id ends a text.
 RANKS = 2047
-#: Rounds of training, and in each round the steps of a task and the windows of a step.
+#: Rounds of training, and in each round the steps of a part (at least) and the windows of a step.
 ROUNDS, STEPS, BATCH = 4, 200, 32
+#: Windows that are mixed before they are packed in batches.
+MIXED = ROUNDS * STEPS * BATCH
 #: A word this frequent is common: at most this many words can be, so their counts fit in each worker.
 COMMON = 1_000_000
 _SPELLERS: dict[str, WordCache] = {}
@@ -50,7 +52,7 @@ def speller(path: str) -> WordCache:
 HELD = 1 << 20
 
 
-def _streams(texts: pa.Array, path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def streams(texts: pa.Array, path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ids of each text, with the end id last, and how many ids each of its tokens has."""
     spell = speller(path)
     held: list[list[bytes]] = []
@@ -86,58 +88,88 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def training_windows(documents: DataFrame, ranks: str) -> DataFrame:
-    """For each part of the corpus, an even draw of windows from all its texts, for all rounds."""
-    room = ROUNDS * STEPS * BATCH
+    """All windows of all texts, mixed and packed in batches of ``BATCH``; ``batch`` numbers them.
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), 0
+    A window is stored as its ids and the two before its first target, with a bit for each
+    target that counts.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number = TaskContext.get().partitionId(), 0
         random = np.random.default_rng(part)
-        held = np.zeros((room, 4, WINDOW), np.int16)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        size = 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            nonlocal number
+            ids, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = random.permutation(len(ids))
+            groups = [order[at:at + BATCH] for at in range(0, len(order), BATCH)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part << 33 | number + k for k in range(len(groups))], pa.int64()),
+                 pa.array([ids[g].tobytes() for g in groups], pa.binary()),
+                 pa.array([counts[g].tobytes() for g in groups], pa.binary())], ["batch", "ids", "counts"])
+            number += len(groups)
+
         for batch in slices(batches):
-            for stream, _ in _streams(batch.column(0), ranks):
-                found = np.stack(windows(stream, RANKS), axis=1)
-                # each window so far is held with the same chance
-                place = np.arange(seen, seen + len(found))
-                place = np.where(place < room, place, (random.random(len(found)) * (place + 1)).astype(np.int64))
-                held[place[place < room]] = found[place < room]
-                seen += len(found)
-        if seen:
-            order = random.permutation(min(seen, room))
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([held[order].tobytes()])], ["part", "windows"])
+            for stream, _ in streams(batch.column(0), ranks):
+                _, before, targets, counts = windows(stream, RANKS)
+                held.append((np.hstack([before, targets[:, -2:]]).astype(np.int16), np.packbits(counts, axis=1)))
+                size += len(counts)
+                if size >= MIXED:
+                    yield from flush()
+                    held, size = [], 0
+        if held:
+            yield from flush()
 
-    return documents.select("text").mapInArrow(draw, "part int, windows binary")
+    return documents.select("text").mapInArrow(cut, "batch long, ids binary, counts binary")
+
+
+def unpacked(ids: bytes, counts: bytes) -> tuple[np.ndarray, ...]:
+    """A stored batch in the form that ``windows`` returns."""
+    x = np.frombuffer(ids, np.int16).reshape(-1, WINDOW + 2).astype(np.int64)
+    counted = np.unpackbits(np.frombuffer(counts, np.uint8)).reshape(-1, WINDOW).astype(bool)
+    return x[:, 1:-1], x[:, :-2], x[:, 2:], counted
 
 
 def fit_attention(documents: DataFrame, ranks: str) -> Weights:
-    """Train the model on ``documents`` in rounds; each part starts from the last round's mean.
+    """Train the model on every window of ``documents``, in rounds.
 
-    A part with few windows goes round them again. What is averaged grows with the number
-    of parts, and so with the corpus; Spark does the averaging, and one model comes back.
+    Batches are dealt evenly to rounds and parts. In a round, each part starts from the last
+    round's mean and takes one step for each of its batches. The number of parts follows
+    the number of batches, so a part's work stays the same however large the corpus is.
+    Only a corpus too small for ``ROUNDS * STEPS`` steps is gone over again. Spark does
+    the averaging, and one model comes back.
     """
     weights = new_weights(RANKS + 1)
     names = list(weights)
-    drawn = stored(training_windows(documents, ranks), "training-windows")
-    parts = max(1, drawn.count())
-    for turn in range(ROUNDS):
-        def learn(batches: Iterator[pa.RecordBatch], start: Weights = weights, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.column(0):
-                    held = np.frombuffer(row.as_buffer(), np.int16).reshape(-1, 4, WINDOW)
-                    places = np.arange(turn * STEPS * BATCH, (turn + 1) * STEPS * BATCH) % len(held)
-                    sets = held[places].astype(np.int64).reshape(STEPS, BATCH, 4, WINDOW)
-                    learned = train(start, [tuple(s.transpose(1, 0, 2)) for s in sets], 0.01 * 0.5 ** turn)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(range(len(names)), pa.int32()),
-                         pa.array([learned[n].astype(np.float32).tobytes() for n in names], pa.binary())], ["name", "weights"])
-
-        def mean(table: pa.Table) -> pa.Table:
-            total = 0.0
+    batches = stored(training_windows(documents, ranks), "training-windows")
+    count = batches.count()
+    few, parts = count < ROUNDS * STEPS, max(1, count // (ROUNDS * STEPS))
+    place = F.pmod(F.xxhash64("batch"), F.lit(ROUNDS * parts))
+
+    def learner(start: Weights, turn: int) -> Callable[[pa.Table], pa.Table]:
+        def learn(table: pa.Table) -> pa.Table:
+            table = table.sort_by("batch")
+            ids, counts = table.column("ids"), table.column("counts")
+            steps = np.arange(turn * STEPS, (turn + 1) * STEPS) % len(ids) if few else np.arange(len(ids))
+            learned = train(start, (unpacked(ids[i].as_buffer(), counts[i].as_buffer()) for i in steps.tolist()), 0.01 * 0.5 ** turn)
+            return pa.table({"name": pa.array(range(len(names)), pa.int32()),
+                             "weights": pa.array([learned[n].astype(np.float32).tobytes() for n in names], pa.binary())})
+        return learn
+
+    def mean(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = 0.0, 0
+        for table in tables:
+            name = table.column("name")[:1]
             for row in table.column("weights"):
-                total = total + np.frombuffer(row.as_buffer(), np.float32).astype(np.float64)
-            return pa.table({"name": table.column("name")[:1],
-                             "weights": pa.array([(total / table.num_rows).astype(np.float32).tobytes()])})
+                total, n = total + np.frombuffer(row.as_buffer(), np.float32).astype(np.float64), n + 1
+        yield pa.RecordBatch.from_arrays([name, pa.array([(total / n).astype(np.float32).tobytes()])], ["name", "weights"])
 
-        rows = (drawn.repartition(parts, "part").select("windows").mapInArrow(learn, "name int, weights binary")
+    for turn in range(ROUNDS):
+        own = batches if few else batches.where(place % ROUNDS == turn)
+        part = F.lit(0) if few else F.floor(place / ROUNDS)
+        rows = (own.withColumn("part", part.cast("int")).repartitionById(parts, "part")
+                .groupBy("part").applyInArrow(learner(weights, turn), "name int, weights binary")
                 .groupBy("name").applyInArrow(mean, "name int, weights binary").collect())
         weights = weights | {names[r["name"]]: np.frombuffer(r["weights"], np.float32).reshape(weights[names[r["name"]]].shape)
                              for r in rows}
@@ -155,7 +187,7 @@ def _spelled(texts: pa.Array, ranks: str, weights: Weights) -> np.ndarray:
         sizes = np.concatenate([h[0] for h in held])
         out.append(np.add.reduceat(np.concatenate(parts).astype(np.float64), np.cumsum(sizes) - sizes))
 
-    for stream, sizes in _streams(texts, ranks):
+    for stream, sizes in streams(texts, ranks):
         held.append((sizes, windows(stream, RANKS)))
         size += len(stream)
         if size > 1 << 16:

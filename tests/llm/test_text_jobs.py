@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,6 +246,18 @@ def test_scores_and_baseline(spark):
     assert len(rows) == 13 and score_texts(empty_rows(spark), training, path).count() == 0
 
 
+def test_every_id_trains_once(spark):
+    path, end = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken"), scoring.RANKS
+    trained = Counter()
+    for row in scoring.training_windows(odd_rows(spark), path).collect():
+        _, _, targets, counts = scoring.unpacked(row.ids, row.counts)
+        trained.update(targets[counts].tolist())
+    texts = Counter()
+    for stream, _ in scoring.streams(pa.array(ODD), path):
+        texts.update(stream.tolist())
+    assert trained == texts and trained[end] == len(ODD)
+
+
 def test_rare_words_count_like_common_ones(spark, monkeypatch):
     path = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     data, training = odd_rows(spark).where("doc_id <> 13"), F.col("doc_id") % 2 == 0
