@@ -68,7 +68,7 @@ def fit_index(vectors: DataFrame, lists: int | None = None, recall: float = 0.96
     if top is None:
         return None
     sample = vectors.where(F.size("embedding") == top["d"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(MAX_FITTED)
-    x = np.array([r[0] for r in sample.select("embedding").toLocalIterator()], np.float32)
+    x = np.array(list({r[0]: r[1] for r in sample.select("vec_id", "embedding").toLocalIterator()}.values()), np.float32)
     k = min(lists or max(1, min(256, round(math.sqrt(top["n"]) / 2))), len(x))
     random = np.random.default_rng(0)
     centroids = x[random.choice(len(x), k, replace=False)]
@@ -92,7 +92,9 @@ def scan_list(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
     rows = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.shape[1] * vectors.itemsize)))[:, 0]
     _, first, group = np.unique(rows, return_index=True, return_inverse=True)
     members = np.argsort(group, kind="stable")
-    starts = np.concatenate([[0], np.cumsum(np.bincount(group))])
+    # a repeated row is dropped, so that it takes one place only
+    members = members[(np.diff(group[members], prepend=-1) != 0) | (np.diff(ids[members], prepend=0) != 0)]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(group[members]))])
     distinct = vectors[first]
     turned, turned_queries = distinct @ rotation, queries @ rotation
     dimensions = turned.shape[1]
@@ -117,7 +119,10 @@ def scan_list(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
                 if value <= limit:
                     same = ids[members[starts[g]:starts[g + 1]][:k + 1]]
                     best += [(value, int(i)) for i in same[same != own][:k]]
-            best = sorted(best)[:k]
+            nearest: dict[int, float] = {}
+            for value, i in sorted(best):  # an id with several vectors counts by its nearest
+                nearest.setdefault(i, value)
+            best = [(value, i) for i, value in nearest.items()][:k]
             limit = best[-1][0] if len(best) == k else np.inf
         for value, i in best:
             yield int(own), i, math.sqrt(value)

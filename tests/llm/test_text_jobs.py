@@ -19,7 +19,7 @@ from poolscope.llm.packing import pack_documents, plan_patterns
 from poolscope.llm.piece_transducer import PieceTransducer
 from poolscope.llm.scoring import score_texts
 from poolscope.llm.token_blocks import pack_blocks, read_token_table, unpack_blocks, write_token_table
-from poolscope.llm.vector_scan import nearest_vectors
+from poolscope.llm.vector_scan import fit_index, nearest_vectors
 
 # made-up texts with odd content: null, empty, blanks, ties, repeats, many scripts, one very long
 LONG = " ".join(f"word{i * i % 9973}" for i in range(60_000))
@@ -204,6 +204,16 @@ def test_nearest_vectors_recall(spark):
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_rows_take_one_place(spark):
+    random = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(random.normal(size=(300, 16)))]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    more = spark.createDataFrame(rows * 2 + rows[5:6] * 20, once.schema)
+    index, asked = fit_index(once), once.where("vec_id % 50 = 0")
+    found = [sorted(nearest_vectors(asked, x, index=index).collect()) for x in (once, more)]
+    assert len(found[0]) == 60 and found[0] == found[1]
+
+
 def test_attention_gradient():
     random, weights = np.random.default_rng(0), {n: a.astype(float) for n, a in attention.new_weights(128).items()}
     ids, before, targets = random.integers(0, 128, (3, 3, 10))
