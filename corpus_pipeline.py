@@ -26,10 +26,13 @@ def _as_before(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted on the folder's labels, rejects."""
+    """Drop documents that the quality classifier, fitted on the folder's labels, rejects.
+
+    Each row is judged by its own text, whether its ``doc_id`` is null or repeated.
+    """
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    poor = score_quality(docs, fit_quality(docs, labels)).where(F.col("score") < QUALITY_THRESHOLD)
-    return docs.join(stored(poor.select("doc_id"), "poor"), "doc_id", "left_anti").select(*docs.columns)
+    scored = score_quality(docs, fit_quality(docs, labels), whole=True)
+    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select("row.*")
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from poolscope.llm.hashing import batch_words, windows
 from poolscope.llm.tables import slices
@@ -55,17 +56,21 @@ def _statistics(text: str | None, words: np.ndarray) -> tuple[float, ...]:
             1 - len(np.unique(runs)) / max(len(runs), 1), math.log(len(lines)), 1 - len(set(lines)) / len(lines))
 
 
-def with_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of each whole text; a null text counts as empty."""
+def with_statistics(documents: DataFrame, whole: bool = False) -> DataFrame:
+    """``doc_id`` and the statistics of each whole text; a null text counts as empty.
+
+    With ``whole``, a struct ``row`` of all input columns stands in place of ``doc_id``.
+    """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = batch.column(1)
+            texts = batch.column(0).field("text") if whole else batch.column(1)
             rows = [_statistics(t, w) for t, w in zip(texts.to_pylist(), batch_words(texts), strict=True)]
             values = np.array(rows, np.float64).reshape(len(rows), len(STATISTICS))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in values.T)], ["doc_id", *STATISTICS])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in values.T)],
+                                             [batch.schema.names[0], *STATISTICS])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        measure, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
+    given = documents.select(*([F.struct("*").alias("row")] if whole else [F.col("doc_id").cast("long"), "text"]))
+    return given.mapInArrow(measure, T.StructType([given.schema[0], *(T.StructField(s, T.DoubleType()) for s in STATISTICS)]))
 
 
 def _passes(x: np.ndarray, rule: tuple[Test, ...]) -> np.ndarray:
@@ -163,6 +168,6 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
     return fit_rules(x, np.array([quality[r[0]] for r in rows], np.float64))
 
 
-def score_quality(documents: DataFrame, model: RuleModel) -> DataFrame:
-    """``doc_id`` and ``score`` of every row, from its text alone."""
-    return with_statistics(documents).select("doc_id", score_column(model).alias("score"))
+def score_quality(documents: DataFrame, model: RuleModel, whole: bool = False) -> DataFrame:
+    """``doc_id`` (or the ``whole`` row as a struct ``row``) and ``score`` of every row, from its text alone."""
+    return with_statistics(documents, whole).select("row" if whole else "doc_id", score_column(model).alias("score"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from poolscope.llm import attention, jobs, line_dedup, line_rules, rule_ensemble, scoring
 from poolscope.llm.encoding import TextEncoder
 from poolscope.llm.hilbert import hilbert_positions, hilbert_shards
@@ -140,6 +141,17 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
 
 
+def test_quality_judges_each_row_alone(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    words_only = rule_ensemble.RuleModel(-5.0, [((rule_ensemble.Test(0, True, 3.0),), 10.0)])
+    monkeypatch.setattr(corpus_pipeline, "fit_quality", lambda *_: words_only)
+    good, poor = " ".join(f"word{i}" for i in range(100)), "poor"
+    rows = [(None, poor, "a"), (None, good, "b"), (1, poor, "c"), (1, good, "d")]
+    data = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    kept = corpus_pipeline.reject_low_quality(spark, data, str(tmp_path))
+    assert kept.columns == data.columns and sorted(r.score for r in kept.collect()) == ["b", "d"]
+
+
 def test_near_duplicates_match_brute_force(spark):
     random = np.random.default_rng(2)
     texts = list(ODD)
