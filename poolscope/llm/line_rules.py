@@ -1,7 +1,7 @@
 """Cleaning by lines first: drop lines that fail a rule, then documents that lose too much.
 
-A line fails as navigation (mostly short items between separators), as boilerplate (a
-notice that sites repeat), as symbols (marks set among the words), as shouting (mostly
+A line fails as navigation (mostly short items between separators), as boilerplate (largely
+a notice that sites repeat), as symbols (marks set among the words), as shouting (mostly
 capitals), as stutter (words said again at once) or for its punctuation (a long line
 without a single mark that ends a clause).
 """
@@ -38,6 +38,7 @@ class Limits(NamedTuple):
     unmarked_words: int = 60  # a line with more words needs a mark that ends a clause
     stutter: float = 0.3      # share of words equal to the word before, in lines of 8 words or more
     lost: float = 0.4         # share of a document's characters that may be dropped
+    notices: float = 0.15     # share of a line's words that lie in phrases of notices
 
 
 def failed_rule(line: str, limits: Limits = Limits()) -> str | None:
@@ -48,7 +49,7 @@ def failed_rule(line: str, limits: Limits = Limits()) -> str | None:
         return None
     if words >= 4 and len(_SEPARATORS.findall(line)) > limits.separators * words:
         return "navigation"
-    if _BOILERPLATE.search(line):
+    if sum(len(x.split()) for x in _BOILERPLATE.findall(line)) > limits.notices * words:
         return "boilerplate"
     if sum(map(line.count, "#*$%&|<>")) > limits.symbols * words:
         return "symbols"

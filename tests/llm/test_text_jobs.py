@@ -131,6 +131,15 @@ def test_line_rules_measure_whole_texts(spark):
     assert line_rules.apply_line_rules(empty_rows(spark)).count() == 0
 
 
+def test_a_notice_fails_only_where_it_fills_the_line():
+    article = ("The council said on Monday that readers who sign up for the library's evening course will learn how a "
+               "privacy policy is written, why it matters to small shops, and what to ask before they agree to one.")
+    assert line_rules.clean_text(article) == (article, 0, 0)
+    for notice in ("All rights reserved.", "Sign up for our weekly newsletter and never miss a story.",
+                   "Copyright 2020 Example Press. All rights reserved."):
+        assert line_rules.failed_rule(notice) == "boilerplate"
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
