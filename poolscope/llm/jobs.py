@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from poolscope.llm.hilbert import hilbert_shards
 from poolscope.llm.line_dedup import drop_repeated_lines
 from poolscope.llm.line_rules import apply_line_rules
+from poolscope.llm.main_text import extract_main_text
 from poolscope.llm.near_duplicates import near_duplicates
 from poolscope.llm.packing import pack_documents
 from poolscope.llm.piece_transducer import piece_summary
+from poolscope.llm.ranked_search import ranked_search
 from poolscope.llm.rule_ensemble import fit_quality, score_quality
 from poolscope.llm.scoring import score_texts
 from poolscope.llm.tables import columns_only, read_documents
@@ -95,3 +97,13 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def attention_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by the attention model; one seventh of the ids is held out of training."""
     return score_texts(read_documents(spark, folder), _remainder(7) != 2, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without what surrounds the article."""
+    return extract_main_text(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for the words of each benchmark item."""
+    return ranked_search(read_documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
