@@ -84,6 +84,12 @@ def hour_floor(c: str | Column) -> Column:
     return t - F.make_dt_interval(mins=F.extract(F.lit("MINUTE"), t), secs=F.extract(F.lit("SECOND"), t))
 
 
+def timestamp_text(c: str | Column) -> Column:
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss``, whatever the session's time zone."""
+    # date_format would pass through the session's time zone, whose clock may change
+    return F.substring(_col(c).cast("string"), 1, 19)
+
+
 def utc_day(c: str | Column) -> Column:
     """The date of a zone-less UTC timestamp."""
     return F.to_date(_col(c))

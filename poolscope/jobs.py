@@ -18,18 +18,22 @@ from poolscope.operators import analysis as A
 from poolscope.operators import approx as X
 from poolscope.operators import checks as C
 from poolscope.operators import dimensions as D
+from poolscope.operators import markets as M
 from poolscope.operators import reports as R
 from poolscope.operators import snapshot as S
+from poolscope.operators import versions as V
 from poolscope.plans import archive as ARC
 from poolscope.plans import backtest as BT
 from poolscope.plans import load as L
 from poolscope.plans import maintenance as MT
+from poolscope.plans import readings as RD
 from poolscope.plans.store import Store, store_columns
 from poolscope.session import fresh_folder
 from poolscope.sources import archive as AR
-from poolscope.streaming import pages as ST
+from poolscope.sources import paged as PG
 from poolscope.sources import pages as P
-from poolscope.sources.tables import read_table, table_path
+from poolscope.sources.tables import read_table
+from poolscope.streaming import pages as ST
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,6 +397,31 @@ def pair_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     return R.pair_attribute_changes(_snap(spark, folder), _pairs(spark, folder), _tokens(spark, folder))
 
 
+def pair_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each pool's name, fee and flags, and when it held."""
+    return V.pair_versions(_snap(spark, folder), _pairs(spark, folder))
+
+
+def pool_fee_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of pools' base fees over all landed snapshots, with the fees earned before and after."""
+    return V.fee_changes(S.snapshot(_landed(spark, folder).unionByName(read_table(spark, folder, "later_snapshots"))))
+
+
+def token_liquidity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Total pool liquidity per token and day."""
+    return M.token_liquidity_daily(_history(spark, folder), _pairs(spark, folder), _tokens(spark, folder))
+
+
+def market_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """At every poll, how far the prices of pools that trade the same two tokens lie apart."""
+    return M.market_price_spread(_history(spark, folder), _pairs(spark, folder))
+
+
+def reported_volume_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The API's own hourly volume and fees per pool, beside the growth of its counters."""
+    return M.reported_volume_check(_landed(spark, folder))
+
+
 # ---- archive ------------------------------------------------------------------------
 
 def _archive_lines(spark, folder):
@@ -455,11 +484,30 @@ def analysis_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return BT.analysis_as_of(history, as_of)
 
 
+def closing_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pool's last known readings at the end of every closed day, as the store keeps them."""
+    history = _history(spark, folder).unionByName(read_table(spark, folder, "older_history"))
+    store = Store(spark, fresh_folder(spark, "store"), {"pair_history": history})
+    store.create()
+    RD.update_closing_readings(store)
+    return RD.read_closing_readings(store)
+
+
 def hourly_screener_states(spark: SparkSession, folder: str) -> DataFrame:
     """Each pool's latest 1h metrics as they stood at every whole hour of the history."""
     return BT.hourly_screener_states(_history(spark, folder))
 
 
+def screener_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The yields that the screener showed each hour beside what pools earned in the next."""
+    return BT.screener_backtest(_history(spark, folder))
+
+
+def pool_yield_alerts(spark: SparkSession, folder: str, threshold: float = 1.0) -> DataFrame:
+    """Pools whose adjusted 1h yield crossed ``threshold`` from one hour to the next."""
+    return BT.yield_alerts(_history(spark, folder), _pairs(spark, folder), threshold)
+
+
 # ---- streams ------------------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, folder: str, options) -> Store:
@@ -542,15 +590,5 @@ def minute_refresh(spark: SparkSession, folder: str, archive: bool = False) -> D
 
 def paged_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every page the poller asks for, per poll, answered from the landed api_pages."""
-    from poolscope.sources import paged as PG
-    path = table_path(folder, "api_pages")
-    polls = [r["created_at"] for r in _pages(spark, folder).select("created_at").distinct()
-             .orderBy("created_at").collect()]
-    fetched = [PG.fetch_poll(spark, c, "parquet", path)
-               for c in polls]
-    if not fetched:
-        return spark.createDataFrame([], "created_at BIGINT, page INT, wave INT, fetched_pairs INT")
-    out = fetched[0]
-    for f in fetched[1:]:
-        out = out.unionByName(f)
-    return PG.paged_fetch_report(out)
+    pages = _pages(spark, folder)
+    return PG.paged_fetch_report(PG.fetch_polls(pages.select("created_at"), PG.LandedPages(pages)))

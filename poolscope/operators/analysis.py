@@ -103,12 +103,14 @@ def _order_window():
     return Window.partitionBy("pair_id").orderBy(*[F.col(k).asc_nulls_first() for k in _ORDER_KEYS])
 
 
-def fill_and_cut(history: DataFrame, newest=None, cut: bool = True) -> DataFrame:
+def fill_and_cut(history: DataFrame, newest=None, cut: bool = True, before: DataFrame | None = None) -> DataFrame:
     """Forward-fill over the whole history, then keep the last day when ``cut``.
 
     Returns pair_id, created_at, time, the four filled values, the order keys and
     ``_i``, each pool's 0-based row index in analysis order.
     ``newest`` is the newest minute; it is computed from the data when not given.
+    ``before`` holds each pool's last known values (``last_seen`` and the four values) from
+    before the rows of ``history``, which then need not reach back further than the cut.
     """
     clean = clean_history(history)
     if cut:
@@ -122,7 +124,10 @@ def fill_and_cut(history: DataFrame, newest=None, cut: bool = True) -> DataFrame
         cutoff = timestamp_literal(first)
         recent = history.where(F.col("day") >= F.lit(first.date())) if "day" in history.columns else history
         kept = clean_history(recent).filter(F.col("created_at") >= cutoff)
-        seeds = _seed_values(clean.filter(F.col("created_at") < cutoff))
+        older = clean.filter(F.col("created_at") < cutoff)
+        if before is not None:
+            older = older.unionByName(clean_history(before.withColumnRenamed("last_seen", "created_at")))
+        seeds = _seed_values(older)
         kept = kept.join(seeds, "pair_id", "left")
     else:
         kept = clean
@@ -261,13 +266,13 @@ def rolling_metrics(deltas: DataFrame, horizons=HORIZONS, keep_std: bool = False
 
 
 def analyse(history: DataFrame, horizons=HORIZONS, newest=None, keep_std: bool = False,
-            keep_order: bool = False) -> DataFrame:
+            keep_order: bool = False, before: DataFrame | None = None) -> DataFrame:
     """The full analysis: one row per kept poll with both volumes, 6 + 5 x horizons columns.
 
     ``keep_order`` also returns ``created_at`` and ``_i`` so callers can pick each
-    pool's latest row.
+    pool's latest row. ``before`` is as in :func:`fill_and_cut`.
     """
-    metrics = rolling_metrics(with_deltas(fill_and_cut(history, newest)), horizons, keep_std)
+    metrics = rolling_metrics(with_deltas(fill_and_cut(history, newest, before=before)), horizons, keep_std)
     metrics = metrics.filter(F.col("trade_volume").isNotNull() & F.col("fee_volume").isNotNull())
     cols = analysis_columns(horizons)
     if keep_std:

@@ -32,9 +32,9 @@ def fk_orphans(tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> DataF
     pair_ids = pairs.select(F.col("id").alias("ref"))
 
     def missing(df, table, column, refs):
-        col = df.select(F.col(column).alias("ref"))
-        absent = col.join(refs, "ref", "left_anti")
-        return absent.groupBy("ref").agg(F.count(F.lit(1)).alias("rows")).select(
+        # counted before the join, so that at most one row for each id is shuffled
+        counts = df.groupBy(F.col(column).alias("ref")).agg(F.count(F.lit(1)).alias("rows"))
+        return counts.join(refs, "ref", "left_anti").select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
             F.col("ref").alias("missing_id"), "rows")
 
@@ -121,7 +121,7 @@ def missing_polls(history: DataFrame) -> DataFrame:
     minutes = history.select(minute_floor("created_at").alias("minute")).distinct()
     bounds = minutes.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
     days = bounds.select(F.explode(F.sequence(
-        F.date_trunc("day", "lo").cast("timestamp_ntz"), F.date_trunc("day", "hi").cast("timestamp_ntz"),
+        F.to_date("lo").cast("timestamp_ntz"), F.to_date("hi").cast("timestamp_ntz"),
         F.expr("INTERVAL 1 DAY"))).alias("day"), "lo", "hi").repartition(
         int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     span = days.select(F.explode(F.sequence(

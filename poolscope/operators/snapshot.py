@@ -8,7 +8,7 @@ counter and base fee are numeric text. A non-numeric fee counter only becomes NU
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.columns import epoch_to_timestamp, numeric_text, split_name
@@ -45,7 +45,7 @@ def with_validation(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reject_reason())
 
 
-def _shaped(valid: DataFrame) -> DataFrame:
+def _shaped(valid: DataFrame, extra: dict[str, Column]) -> DataFrame:
     return valid.select(
         epoch_to_timestamp("created_at").alias("created_at"),
         "address", "name", "mint_x", "mint_y", "bin_step",
@@ -54,33 +54,37 @@ def _shaped(valid: DataFrame) -> DataFrame:
         numeric_text("cumulative_trade_volume").alias("cumulative_trade_volume"),
         numeric_text("cumulative_fee_volume").alias("cumulative_fee_volume"),
         F.col("current_price").alias("price"),
-        "hide", "is_blacklisted", "page", "pos")
+        "hide", "is_blacklisted", "page", "pos", *(c.alias(name) for name, c in extra.items()))
 
 
-def valid_active(rows: DataFrame) -> DataFrame:
-    """Valid rows with volume.hour_24 > 0, shaped as snapshot rows (not deduplicated)."""
-    return _shaped(with_validation(rows).filter(F.col("reason").isNull() & is_active()))
+def valid_active(rows: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Valid rows with volume.hour_24 > 0, shaped as snapshot rows (not deduplicated).
+
+    ``extra`` adds columns computed from the landed row.
+    """
+    return _shaped(with_validation(rows).filter(F.col("reason").isNull() & is_active()), extra or {})
 
 
 def first_listing(shaped: DataFrame, position: tuple[str, str] = ("page", "pos")) -> DataFrame:
-    """Per (created_at, address), the row with the lowest position, then the largest counter.
+    """Per (created_at, address), the row with the lowest position, then the largest trade counter.
 
-    Rows still tied (a page landed twice with other values) go to the largest liquidity.
+    Rows still tied (a page landed twice with other values) go by liquidity and then by every
+    other column in order, largest first and NULL last, so the order of landing never counts.
 
     An aggregate (with map-side partial aggregation), not a window, so repeated
     listings are combined before the shuffle.
     """
     cols = shaped.columns
-    order = F.struct(F.col(position[0]), F.col(position[1]),
-                     (-F.col("cumulative_trade_volume")).alias("_neg_ctv"),
-                     (-F.col("liquidity")).alias("_neg_liq"))
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_best")
+    first = ["cumulative_trade_volume", "liquidity"]
+    others = [c for c in cols if c not in (*first, *position, "created_at", "address")]
+    order = F.struct(*((-F.col(c)).alias(f"_{c}") for c in position), *first, *others)
+    best = F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_best")
     return shaped.groupBy("created_at", "address").agg(best).select("_best.*")
 
 
-def snapshot(rows: DataFrame) -> DataFrame:
-    """The snapshot every load uses: one row per poll and active pool."""
-    return first_listing(valid_active(rows))
+def snapshot(rows: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """The snapshot every load uses: one row per poll and active pool, with ``extra`` columns."""
+    return first_listing(valid_active(rows, extra))
 
 
 def rejects(rows: DataFrame, distinct: bool = True) -> DataFrame:

@@ -37,7 +37,9 @@ SNAPSHOT_CTE = f"""snap AS (
       hide, is_blacklisted, page, pos,
       row_number() OVER (PARTITION BY created_at, address
                          ORDER BY page, pos, {_num('cumulative_trade_volume')} DESC,
-                                  {_num('liquidity')} DESC) AS rn
+                                  {_num('liquidity')} DESC, name DESC, mint_x DESC, mint_y DESC, bin_step DESC,
+                                  {_num('base_fee_percentage')} DESC, {_num('cumulative_fee_volume')} DESC NULLS LAST,
+                                  current_price DESC, hide DESC, is_blacklisted DESC) AS rn
     FROM pool_snapshots WHERE {VALID} AND {ACTIVE}
   ) WHERE rn = 1
 )"""
@@ -192,3 +194,32 @@ WHERE mint_y_id IS NULL OR mint_y_id NOT IN (SELECT id FROM tokens) GROUP BY 3
 UNION ALL
 SELECT 'pair_history', 'pair_id', pair_id, count(*) FROM pair_history
 WHERE pair_id IS NULL OR pair_id NOT IN (SELECT id FROM pairs) GROUP BY 3"""
+
+PAIR_VERSIONS_SQL = f"""WITH {SNAPSHOT_CTE}, seen AS (
+  SELECT pair_address, name, bin_step, base_fee_percentage, hide, is_blacklisted, NULL::TIMESTAMP AS since FROM pairs
+  UNION ALL
+  SELECT address, name, bin_step, base_fee_percentage, hide, is_blacklisted, created_at FROM snap
+), compared AS (
+  SELECT *, row(name, bin_step, base_fee_percentage, hide, is_blacklisted) AS now, lag(now) OVER pool AS before,
+    row_number() OVER pool AS place
+  FROM seen WINDOW pool AS (PARTITION BY pair_address ORDER BY since NULLS FIRST)
+)
+SELECT pair_address, (row_number() OVER pool)::INT AS version, name, bin_step, base_fee_percentage, hide, is_blacklisted,
+  since AS valid_from, lead(since) OVER pool AS valid_to
+FROM compared WHERE place = 1 OR now IS DISTINCT FROM before
+WINDOW pool AS (PARTITION BY pair_address ORDER BY since NULLS FIRST)"""
+
+REPORTED_VOLUME_CHECK_SQL = f"""WITH {SNAPSHOT_CTE}, hours AS (
+  SELECT s.*, h.trade_hour, h.fee_hour FROM snap s JOIN (
+    SELECT make_timestamp(created_at * 1000000) AS created_at, address, page, pos, max(volume.hour_1) AS trade_hour, max(fees.hour_1) AS fee_hour
+    FROM pool_snapshots GROUP BY ALL) h USING (created_at, address, page, pos)
+), based AS (
+  SELECT a.address, a.trade_hour, a.fee_hour, a.cumulative_trade_volume - b.cumulative_trade_volume AS trade_growth,
+    a.cumulative_fee_volume - b.cumulative_fee_volume AS fee_growth
+  FROM hours a ASOF JOIN snap b ON a.address = b.address AND a.created_at - INTERVAL 1 HOUR >= b.created_at
+), measured AS (
+  SELECT address, 'trade' AS measure, trade_hour AS reported, trade_growth AS counted FROM based
+  UNION ALL SELECT address, 'fee', fee_hour, fee_growth FROM based
+)
+SELECT address, measure, count(*) AS polls, avg(reported) AS reported, avg(counted) AS counted, max(abs(reported - counted)) AS max_difference
+FROM measured WHERE reported IS NOT NULL AND NOT isnan(reported) AND counted IS NOT NULL GROUP BY ALL"""

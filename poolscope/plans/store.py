@@ -6,6 +6,7 @@ Layout under one root folder::
     pairs/             insert-only pair dimension
     pair_history/      append-only history, partitioned by day=YYYY-MM-DD
     pair_history_analysis/   versions of the analysis; readers take the newest complete one
+    closing_readings/  each pool's last known values per closed day
     rejects/           quarantined pages and pool objects
 
 Tables are read with their declared schemas; writes are appends of new rows only, so a
@@ -14,6 +15,7 @@ repeated load leaves every table unchanged. The page stream adds folders of its
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none where it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 class Store:
     """Tables of one deployment, rooted at ``root`` (any Hadoop file system path).
 
@@ -103,6 +111,16 @@ class Store:
         df = self.history(with_day=True)
         return df.filter(F.col("day").isin(days)) if days else df.limit(0)
 
+    def history_files(self) -> dict[dt.date, tuple[int, int]]:
+        """Number and total size of the store's own history files, by day."""
+        found = {}
+        for name in subfolders(self.spark, self.path("pair_history")):
+            if name.startswith("day="):
+                fs, folder = _fs(self.spark, self.path(f"pair_history/{name}"))
+                total = fs.getContentSummary(folder)
+                found[dt.date.fromisoformat(name[4:])] = (total.getFileCount(), total.getLength())
+        return found
+
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

@@ -1,177 +1,199 @@
-"""Paged snapshot source: fetch a poll's pages in waves, as the poller does.
-
-Pages are asked in waves of 30 consecutive numbers from 0. Each wave is one Spark read
-of a Python data source with one input partition per page, so pages are fetched on
-executors, in parallel, through a pluggable transport. A failed request is retried up
-to 10 times with waits doubling from 0.5 s. After each wave the poller stops when the
-last pool row read so far is inactive, when the wave held an empty or unreadable page,
-or after 3000 pages. Only a one-row summary per wave reaches the driver.
+"""Fetching polls page by page, in waves, from a paged listing of pools.
+
+All polls that are still being read take part in each wave of 30 pages. The requests of a
+wave are rows of one DataFrame, so they are dealt to executors and sent from there, and the
+number of Spark jobs follows the waves, not the polls. A failed request is repeated up to 10
+times, with waits that double from half a second. After a wave a poll ends when
+
+* one of its pages failed for good: the poll is incomplete, and must not be loaded;
+* its last pool so far is inactive, or a page was empty or unreadable: the listing is over;
+* it has asked for ``max_pages``: the listing is cut, which the result says.
 """
 
 from __future__ import annotations
 
-import importlib
 import sys
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from http.client import HTTPException
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from poolscope.session import fresh_folder
 from poolscope.sources import pages as P
 
 EMPTY_BODY = '{"pairs": [], "total": 0}'
-PAGE_SCHEMA = "created_at BIGINT, page INT, body STRING"
+ANSWERS = "created_at long, page int, attempts int, waited_seconds double, fetched boolean, body string"
 
 
-def fetch_with_retry(fetch: Callable[[], str], attempts: int = 10, first_wait: float = 0.5,
-                     sleep: Callable[[float], None] = time.sleep) -> str:
-    """Call ``fetch`` until it succeeds, at most ``attempts`` times, waits doubling."""
-    for attempt in range(attempts):
-        try:
-            return fetch()
-        except Exception:
-            if attempt == attempts - 1:
-                raise
-            sleep(first_wait * (2 ** attempt))
-    raise RuntimeError("no attempt made")
+@dataclass(frozen=True)
+class RetryPolicy:
+    """How often a request is sent, and how long to wait in between."""
 
+    attempts: int = 10
+    first_wait: float = 0.5
+    #: Called with each wait in seconds; a backtest against stored answers need not really wait.
+    sleep: Callable[[float], None] = time.sleep
 
-class ParquetPageTransport:
-    """Answers page requests from a Parquet file of landed pages (a stand-in server).
 
-    The longest copy of a page that landed twice is returned; a page never landed
-    answers with an empty listing.
-    """
+class Answer(NamedTuple):
+    body: str | None
+    attempts: int
+    waited: float
 
-    def __init__(self, path: str):
-        self.path = path
 
-    def fetch(self, created_at: int, page: int) -> str:
-        import pyarrow.dataset as ds
-        asked = (ds.field("created_at") == int(created_at)) & (ds.field("page") == int(page))
-        bodies = ds.dataset(self.path).to_table(columns=["body"], filter=asked).column("body").to_pylist()
-        return max(bodies, key=lambda b: (len(b), b), default=EMPTY_BODY)
+def ask(fetch: Callable[[], str], policy: RetryPolicy = RetryPolicy()) -> Answer:
+    """Call ``fetch`` until it answers; without a body if every attempt failed.
 
-
-class HttpPageTransport:
-    """Asks a paged JSON API for its current listing: ``<url>?page=<n>&limit=<size>``.
-
-    A request that takes over 30 seconds or is answered by another status than 200 fails,
-    and is then retried like any other failure.
+    Error statuses, timeouts and broken connections are failures. Other errors are faults of
+    the program and are raised.
     """
+    waited = 0.0
+    for attempt in range(1, policy.attempts + 1):
+        try:
+            return Answer(fetch(), attempt, waited)
+        except (OSError, HTTPException):
+            if attempt < policy.attempts:
+                wait = policy.first_wait * 2 ** (attempt - 1)
+                policy.sleep(wait)
+                waited += wait
+    return Answer(None, policy.attempts, waited)
 
-    def __init__(self, url: str, limit: int = 100, timeout: float = 30,
-                 opener: Callable = urllib.request.urlopen):
-        self.url, self.limit, self.timeout, self.opener = url, limit, timeout, opener
-
-    def fetch(self, created_at: int, page: int) -> str:
-        query = urllib.parse.urlencode({"page": page, "limit": self.limit})
-        with self.opener(f"{self.url}?{query}", timeout=self.timeout) as answer:
-            if answer.status != 200:
-                raise OSError(f"page {page} was answered with status {answer.status}")
-            return answer.read().decode("utf-8")
 
+class Transport:
+    """How pages are asked for. Subclasses are sent to the executors."""
 
-# Transports known by a short name; others are given as 'module:Class'.
-TRANSPORTS = {"parquet": ParquetPageTransport, "http": HttpPageTransport}
+    def attach(self, requests: DataFrame) -> DataFrame:
+        """Add columns that ``fetch`` needs to the requests (``created_at``, ``page``)."""
+        return requests
 
+    def fetch(self, request: dict) -> str:
+        """The body of one page. Failures raise an ``OSError``."""
+        raise NotImplementedError
 
-def load_transport(spec: str, argument: str):
-    """Build a transport from a registered name or 'module:Class', with one text argument."""
-    if spec in TRANSPORTS:
-        return TRANSPORTS[spec](argument)
-    module, _, cls = spec.partition(":")
-    return getattr(importlib.import_module(module), cls)(argument)
 
+class LandedPages(Transport):
+    """Answers from a table of landed pages, as a stand-in for the server.
 
-class _PageRequest(InputPartition):
-    def __init__(self, created_at: int, page: int):
-        super().__init__(page)
-        self.created_at = created_at
-        self.page = page
+    Of a page that landed twice, the longest copy is returned; one that never landed is an
+    empty listing.
+    """
 
+    def __init__(self, pages: DataFrame):
+        self.pages = pages
 
-class _PageReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = options
+    def __getstate__(self):
+        return {}  # the table stays with Spark; requests carry its bodies
 
-    def partitions(self):
-        created_at = int(self.options["created_at"])
-        first = int(self.options.get("first_page", 0))
-        count = int(self.options.get("pages", 30))
-        return [_PageRequest(created_at, p) for p in range(first, first + count)]
+    def attach(self, requests: DataFrame) -> DataFrame:
+        return requests.join(P.latest_pages(self.pages).withColumnRenamed("body", "answer"), ["created_at", "page"], "left")
 
-    def read(self, partition):
-        transport = load_transport(self.options["transport"], self.options.get("transport_arg", ""))
-        body = fetch_with_retry(lambda: transport.fetch(partition.created_at, partition.page),
-                                int(self.options.get("attempts", 10)),
-                                float(self.options.get("first_wait", 0.5)))
-        yield (partition.created_at, partition.page, body)
+    def fetch(self, request: dict) -> str:
+        return EMPTY_BODY if request["answer"] is None else request["answer"]
 
 
-class PagedPoolSource(DataSource):
-    """``spark.read.format('pool_pages')``: one poll's pages, one partition per page.
+class HttpPageTransport(Transport):
+    """Asks a paged JSON API for its current listing: ``<url>?page=<n>&limit=<size>``.
 
-    Options: created_at, first_page, pages, transport ('module:Class'), transport_arg,
-    attempts, first_wait.
+    A request that takes over 30 seconds or is answered by another status than 200 fails. A
+    body that is not UTF-8 is an answer, if an unreadable one.
     """
 
-    @classmethod
-    def name(cls):
-        return "pool_pages"
+    def __init__(self, url: str, limit: int = 100, timeout: float = 30, opener: Callable = urllib.request.urlopen):
+        self.url, self.limit, self.timeout, self.opener = url, limit, timeout, opener
 
-    def schema(self):
-        return PAGE_SCHEMA
+    def connection(self, request: dict) -> Callable:
+        """What opens the request's address, like ``urllib.request.urlopen``."""
+        return self.opener
 
-    def reader(self, schema):
-        return _PageReader(dict(self.options))
+    def fetch(self, request: dict) -> str:
+        query = urllib.parse.urlencode({"page": request["page"], "limit": self.limit})
+        with self.connection(request)(f"{self.url}?{query}", timeout=self.timeout) as answer:
+            if answer.status != 200:
+                raise OSError(f"page {request['page']} was answered with status {answer.status}")
+            return answer.read().decode("utf-8", errors="replace")
 
 
-def fetch_poll(spark: SparkSession, created_at: int, transport: str, transport_arg: str,
-               wave_size: int = 30, max_pages: int = 3000, attempts: int = 10,
-               first_wait: float = 0.5) -> DataFrame:
-    """Fetch one poll wave by wave; returns (created_at, page, wave, body) of every page asked.
+def fetch_pages(requests: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Send requests (``created_at``, ``page``) from the executors; one answer each.
 
-    ``transport`` is a registered name ('parquet', 'http') or 'module:Class' importable on the
-    executors.
+    ``body`` is NULL where every attempt failed, and ``fetched`` is false.
     """
-    # Ship this module's reader and transports by value, so executors need no install.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(PagedPoolSource)
-    waves = []
-    last_h24 = None
-    wave = 0
-    while wave * wave_size < max_pages:
-        fetched = (spark.read.format("pool_pages")
-                   .option("created_at", created_at).option("first_page", wave * wave_size)
-                   .option("pages", min(wave_size, max_pages - wave * wave_size))
-                   .option("transport", transport).option("transport_arg", transport_arg)
-                   .option("attempts", attempts).option("first_wait", first_wait)
-                   .load().withColumn("wave", F.lit(wave))).checkpoint(eager=True)
-        waves.append(fetched)
-        empty = P.with_envelope(fetched).agg(F.count_if(F.coalesce(F.size("items"), F.lit(0)) == 0)
-                                             .alias("n")).first()["n"]
-        rows = P.pool_rows(fetched.drop("wave"), deduplicate=False)
-        last = rows.agg(F.max_by(F.struct(F.col("volume").getField("hour_24").alias("h")),
-                                 F.struct("page", "pos")).alias("r")).first()["r"]
-        if last is not None:
-            last_h24 = last["h"]
-        if (last_h24 is not None and last_h24 == 0) or empty:
+    # Ship this module and the transport's own by value, so executors need no install.
+    for name in {__name__, type(transport).__module__}:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):
+                rows = batch.slice(at, 100).to_pylist()
+                found = [ask(lambda row=row: transport.fetch(row), policy) for row in rows]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([r["created_at"] for r in rows], pa.int64()), pa.array([r["page"] for r in rows], pa.int32()),
+                    pa.array([a.attempts for a in found], pa.int32()), pa.array([a.waited for a in found], pa.float64()),
+                    pa.array([a.body is not None for a in found]), pa.array([a.body for a in found], pa.string())],
+                    ["created_at", "page", "attempts", "waited_seconds", "fetched", "body"])
+
+    return transport.attach(requests).mapInArrow(send, ANSWERS)
+
+
+def _going_on(answers: DataFrame) -> DataFrame:
+    """The polls whose listing goes on after this wave."""
+    sizes = P.with_envelope(answers).select("created_at", F.coalesce(F.size("items"), F.lit(0)).alias("items"), "fetched")
+    full = sizes.groupBy("created_at").agg(F.min(F.col("fetched") & (F.col("items") > 0)).alias("full")).where("full")
+    rows = P.pool_rows(answers.where("fetched").select("created_at", "page", "body"), deduplicate=False)
+    last = rows.groupBy("created_at").agg(F.max_by(
+        F.struct(F.col("volume").getField("hour_24").alias("traded")), F.struct("page", "pos")).alias("last"))
+    return full.join(last, "created_at").where("last.traded IS NULL OR last.traded <> 0").select("created_at")
+
+
+def fetch_polls(polls: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy(), wave_size: int = 30,
+                max_pages: int = 3000) -> DataFrame:
+    """Fetch each poll of ``polls`` (``created_at``) until its listing ends.
+
+    One row per page asked: ``created_at, page, wave, attempts, waited_seconds, fetched, body``,
+    ``poll_complete`` (every page asked of the poll was fetched) and ``listing_cut`` (the page
+    limit ended the poll, so the server may have more). Each wave is stored before the next, so
+    no answered request is sent again, also when an executor is lost.
+    """
+    spark = polls.sparkSession
+    root = fresh_folder(spark, "fetched-pages")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    going_on = polls.select(F.col("created_at").cast("long")).distinct()
+    waves = range(-(-max_pages // wave_size))
+    for wave in waves:
+        first, last = wave * wave_size, min((wave + 1) * wave_size, max_pages) - 1
+        requests = going_on.select("created_at", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("page"))
+        fetch_pages(requests.repartition(tasks, "created_at", "page"), transport, policy).write.parquet(f"{root}/wave={wave}")
+        answers = spark.read.schema(ANSWERS).parquet(f"{root}/wave={wave}")
+        going_on = _going_on(answers).checkpoint(eager=True)
+        if going_on.isEmpty():
             break
-        wave += 1
-    out = waves[0]
-    for w in waves[1:]:
-        out = out.unionByName(w)
-    return out
+    fetched = spark.read.schema(f"{ANSWERS}, wave int").parquet(root)
+    ends = fetched.groupBy("created_at").agg(F.min("fetched").alias("poll_complete"))
+    cut = going_on.withColumn("listing_cut", F.lit(True))
+    ends = ends.join(cut, "created_at", "left").withColumn("listing_cut", F.coalesce("listing_cut", F.lit(False)))
+    return fetched.join(ends, "created_at")
+
+
+def complete_pages(fetched: DataFrame) -> DataFrame:
+    """The pages of polls that were fetched whole, as raw pages for a load."""
+    return fetched.where("poll_complete").select("created_at", "page", "body")
 
 
 def paged_fetch_report(fetched: DataFrame) -> DataFrame:
     """One row per page asked: created_at, page, wave and the pool objects in its body."""
     return P.with_envelope(fetched).select(
-        "created_at", "page", F.col("wave").cast("int").alias("wave"),
-        F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("fetched_pairs"))
+        "created_at", "page", "wave", F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("fetched_pairs"))
+
+
+def retry_report(fetched: DataFrame) -> DataFrame:
+    """One row per page asked: its attempts and waits, and whether it and its whole poll were fetched."""
+    return fetched.select("created_at", "page", "attempts", "waited_seconds", "fetched", "poll_complete")

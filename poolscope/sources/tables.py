@@ -10,7 +10,9 @@ TABLE_SCHEMAS = {
     "tokens": schemas.TOKENS,
     "pairs": schemas.PAIRS,
     "pair_history": schemas.PAIR_HISTORY,
+    "older_history": schemas.PAIR_HISTORY,
     "pool_snapshots": schemas.LANDED_POOL,
+    "later_snapshots": schemas.LANDED_POOL,
     "api_pages": schemas.API_PAGE,
     "archive_lines": schemas.ARCHIVE_LINE,
 }

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from poolscope import schemas
-from poolscope.operators import analysis as A
 from poolscope.operators import snapshot as S
 from poolscope.plans import load as L
+from poolscope.plans.readings import refresh_analysis
 from poolscope.plans.store import Store, path_exists
 from poolscope.sources import archive as AR
 from poolscope.sources import pages as P
@@ -113,7 +113,7 @@ class PageBatchLoader:
             snap = self._read_slots("snapshots", schemas.SNAPSHOT, slots).where("address is not null")
             L.load(store, snap, keep=f"{store.path('appended')}/batch={batch_id}")
         if self.options.analysis and (slots or not path_exists(store.spark, store.path("pair_history_analysis"))):
-            store.replace("pair_history_analysis", A.analyse(store.history(with_day=True)))
+            refresh_analysis(store)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, store, options = batch.sparkSession, self.store, self.options
@@ -163,7 +163,7 @@ def run_archive_stream(stream: DataFrame, path: str, checkpoint: str, once: bool
     loses nor repeats a line; readers of ``path`` see committed files only.
     """
     # The streaming text sink takes the day as text; folder names are the same as batch writes.
-    lines = AR.envelope_lines(stream).select("line", F.date_format("day", "yyyy-MM-dd").alias("day"))
+    lines = AR.envelope_lines(stream).select("line", F.col("day").cast("string").alias("day"))
     writer = lines.writeStream.format("text").partitionBy("day").option("compression", "gzip") \
         .option("checkpointLocation", checkpoint).option("path", path)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)

@@ -1,15 +1,21 @@
 """Loads that meet faults: replays, pages completed later, text after a page's JSON, changing clocks."""
 
+import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from poolscope import jobs
+from poolscope import jobs, schemas
 from poolscope.functions.columns import hour_floor, minute_floor
 from poolscope.operators import analysis as A
+from poolscope.operators import checks as C
 from poolscope.operators import snapshot as S
+from poolscope.plans import backtest as BT
 from poolscope.plans import load as L
+from poolscope.plans import maintenance as MT
 from poolscope.plans.store import Store
+from poolscope.sources import archive as AR
 from poolscope.sources import pages as P
 from poolscope.sources.tables import read_table
 from poolscope.streaming import pages as ST
@@ -118,3 +124,54 @@ def test_the_analysis_of_a_partitioned_history_reads_recent_days_only(spark, tmp
     assert kept.exceptAll(A.trailing_day(rows)).isEmpty() and kept.count() == 25
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "day#" in plan.split("PartitionFilters: [", 1)[1].split("]")[0]
+
+
+def in_new_york(spark):
+    """Switch the session to a zone whose clocks skip from 02:00 to 03:00 on 8 March 2026."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+
+
+@pytest.fixture()
+def any_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_archive_times_are_utc_in_any_session_zone(spark, any_zone):
+    in_new_york(spark)
+    seconds = int(dt.datetime(2026, 3, 8, 2, 30, 40, tzinfo=dt.UTC).timestamp())
+    pages = spark.createDataFrame([(seconds, 0, "{}")], "created_at BIGINT, page INT, body STRING")
+    assert [tuple(r) for r in AR.envelope_lines(pages).collect()] == [
+        (dt.date(2026, 3, 8), '{"timestamp": "2026_03_08T02_30:40", "data": {}}')]
+
+
+def test_hourly_states_and_missing_polls_ignore_the_session_zone(spark, any_zone):
+    rows = [(dt.datetime(2026, 3, 8, 1, 0) + dt.timedelta(minutes=m), 1, 1.0, 10.0, float(m), float(m)) for m in range(150) if m != 70]
+    history = spark.createDataFrame(rows, schemas.PAIR_HISTORY)
+    expected = BT.hourly_screener_states(history).collect(), C.missing_polls(history).collect()
+    in_new_york(spark)
+    found = BT.hourly_screener_states(history).collect(), C.missing_polls(history).collect()
+    assert found == expected and {r.as_of.hour: r.time.minute for r in found[0]} == {2: 0, 3: 0}
+    assert [r.minute for r in found[1]] == [dt.datetime(2026, 3, 8, 2, 10)]
+
+
+def test_tied_listings_don_t_depend_on_row_order(spark):
+    # made-up copies of one listing that differ in one column each
+    first = {"address": "A", "name": "X-Y", "mint_x": "m", "mint_y": "n", "bin_step": 1, "base_fee_percentage": "1", "liquidity": "5",
+             "cumulative_trade_volume": "9", "cumulative_fee_volume": "2", "current_price": 1.0, "hide": False, "is_blacklisted": False,
+             "volume": {"hour_24": 1.0}, "created_at": 100, "page": 0, "pos": 0}
+    for column, other, wins in [("current_price", 2.0, 2.0), ("cumulative_fee_volume", None, 2.0), ("name", "X-Z", "X-Z"), ("hide", True, True)]:
+        copies = [first, first | {column: other}]
+        found = [S.snapshot(spark.createDataFrame(rows, schemas.LANDED_POOL).coalesce(1)).first() for rows in (copies, copies[::-1])]
+        assert found[0] == found[1] and found[0][{"current_price": "price"}.get(column, column)] == wins
+
+
+def test_compaction_of_a_layered_store_keeps_the_base_apart(spark, tmp_path):
+    day = dt.datetime(2026, 3, 1, 5)
+    rows = spark.createDataFrame([(day, 1, 1.0, 1.0, 1.0, 1.0)], schemas.PAIR_HISTORY)
+    store = Store(spark, str(tmp_path), {"pair_history": rows})
+    store.create()
+    store.append_history(rows.withColumn("pair_id", F.lit(2).cast("long")))
+    MT.compact_history_day(store, day.date())
+    assert sorted(r.pair_id for r in store.history().collect()) == [1, 2]

@@ -11,7 +11,7 @@ from poolscope.operators import snapshot_sql as Q
 from poolscope.plans import load as L
 from poolscope.plans.store import Store
 from poolscope.sources import pages as P
-from poolscope.sources.paged import HttpPageTransport, fetch_with_retry
+from poolscope.sources.paged import HttpPageTransport, RetryPolicy, ask
 from tests.helpers import compare_with_sql
 
 
@@ -150,10 +150,12 @@ def test_retry_waits_double():
             raise OSError("made-up network failure")
         return "ok"
 
-    assert fetch_with_retry(flaky, sleep=waits.append) == "ok"
+    assert ask(flaky, RetryPolicy(sleep=waits.append)) == ("ok", 4, 3.5)
     assert waits == [0.5, 1.0, 2.0]
-    with pytest.raises(OSError):
-        fetch_with_retry(lambda: (_ for _ in ()).throw(OSError("down")), attempts=3, sleep=waits.append)
+    assert ask(lambda: (_ for _ in ()).throw(OSError("down")), RetryPolicy(3, sleep=waits.append)) == (None, 3, 1.5)
+    assert waits == [0.5, 1.0, 2.0, 0.5, 1.0]
+    with pytest.raises(KeyError):  # a fault of the program is no failed attempt
+        ask(lambda: {}["missing"], RetryPolicy(sleep=waits.append))
 
 
 def test_http_transport_checks_the_status():
@@ -169,10 +171,10 @@ def test_http_transport_checks_the_status():
         return answer
 
     transport = HttpPageTransport("https://api.example/pools", opener=opener)
-    assert transport.fetch(0, 7) == '{"pairs": [], "total": 0}'
+    assert transport.fetch({"created_at": 0, "page": 7}) == '{"pairs": [], "total": 0}'
     assert asked == [("https://api.example/pools?page=7&limit=100", 30)]
     with pytest.raises(OSError, match="503"):
-        transport.fetch(0, 8)
+        transport.fetch({"created_at": 0, "page": 8})
 
 
 def test_paged_source_matches_page_cutoff(spark, data_root):
