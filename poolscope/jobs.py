@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope import schemas
 from poolscope.functions.columns import HORIZON_LABELS
 from poolscope.operators import analysis as A
 from poolscope.operators import approx as X
@@ -130,8 +131,9 @@ def snapshot_from_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable pages and invalid pool objects, each with a reason."""
-    pages = _pages(spark, folder)
-    return P.bad_pages(pages).unionByName(S.rejects(P.pool_rows(pages), distinct=False))
+    rows = S.with_validation(P.pool_rows(_pages(spark, folder), bad=True))
+    reason = F.when(F.col("pos").isNull(), P.BAD_PAGE).otherwise(F.col("reason"))
+    return rows.withColumn("reason", reason).where("reason IS NOT NULL").select(*schemas.REJECTS.fieldNames())
 
 
 def parse_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,12 @@ PAGE_ENVELOPE = StructType([
     StructField("total", LongType()),
 ])
 
+# A page body inside a larger object, whose last field shows that the body was read to its end.
+WRAPPED_PAGE = StructType([
+    StructField("body", ArrayType(PAGE_ENVELOPE)),
+    StructField("whole", BooleanType()),
+])
+
 # One archive line: the archive time and the page body.
 ARCHIVE_ENVELOPE = StructType([
     StructField("timestamp", StringType()),

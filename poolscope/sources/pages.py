@@ -27,12 +27,12 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 def with_envelope(pages: DataFrame) -> DataFrame:
     """Add ``items``: the body's pool objects as JSON text, NULL for an unreadable body."""
-    env = F.from_json(F.col("body"), schemas.PAGE_ENVELOPE)
-    # Parsers ignore what follows the object. Inside an array and inside an object, any
-    # text after it breaks at least one of the two.
-    whole = ((F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
-             & F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}"))).isNotNull())
-    return pages.withColumn("items", F.when(whole, env.getField("pairs")))
+    # Parsers ignore what follows an object. Inside a larger one, text after the body breaks
+    # off the reading before the last field, so one pass both reads and checks it.
+    wrapped = F.concat(F.lit('{"body": ['), "body", F.lit('], "whole": true}'))
+    read = F.from_json(wrapped, schemas.WRAPPED_PAGE)
+    whole = read.getField("whole") & (F.size(read.getField("body")) == 1)
+    return pages.withColumn("items", F.when(whole, read.getField("body")[0].getField("pairs")))
 
 
 def _variant_type(v: Column, field: str) -> Column:
@@ -54,16 +54,22 @@ def _guard(value: Column, kind: Column, data_type) -> Column:
     return F.when(ok, value)
 
 
-def pool_rows(pages: DataFrame, deduplicate: bool = True) -> DataFrame:
+def pool_rows(pages: DataFrame, deduplicate: bool = True, bad: bool = False) -> DataFrame:
     """Explode page bodies into landed pool rows (the ``pool_snapshots`` shape).
 
     ``pos`` is the 0-based index in ``pairs``; unreadable bodies and empty pages give
-    no rows. Fields of another JSON type are NULL.
+    no rows. Fields of another JSON type are NULL. With ``bad``, an unreadable body gives one
+    row of NULLs, also for ``pos``.
     """
     if deduplicate:
         pages = latest_pages(pages)
-    exploded = with_envelope(pages).select(
-        "created_at", "page", F.posexplode("items").alias("pos", "item"))
+    read = with_envelope(pages)
+    if bad:
+        nothing = F.array(F.lit(None).cast("string"))
+        exploded = read.select("created_at", "page", F.col("items").isNull().alias("bad"), F.posexplode(F.coalesce("items", nothing)).alias("pos", "item"))
+        exploded = exploded.withColumn("pos", F.when(~F.col("bad"), F.col("pos")))
+    else:
+        exploded = read.select("created_at", "page", F.posexplode("items").alias("pos", "item"))
     parsed = exploded.select(
         "created_at", "page", F.col("pos").cast("int").alias("pos"),
         F.from_json("item", schemas.POOL).alias("p"),
@@ -81,6 +87,9 @@ def pool_rows(pages: DataFrame, deduplicate: bool = True) -> DataFrame:
     return parsed.select("created_at", "page", "pos", *cols)
 
 
+BAD_PAGE = "unreadable page: not a JSON object with a pairs array"
+
+
 def bad_pages(pages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Pages whose body is not a JSON object with a ``pairs`` array, as reject rows."""
     if deduplicate:
@@ -88,7 +97,7 @@ def bad_pages(pages: DataFrame, deduplicate: bool = True) -> DataFrame:
     return with_envelope(pages).filter(F.col("items").isNull()).select(
         "created_at", "page", F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("string").alias("address"),
-        F.lit("unreadable page: not a JSON object with a pairs array").alias("reason"))
+        F.lit(BAD_PAGE).alias("reason"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
