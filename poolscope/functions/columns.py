@@ -65,6 +65,11 @@ def epoch_to_timestamp(c: str | Column) -> Column:
         F.lit(0), F.lit(0), F.lit(0), _col(c).cast("decimal(18,6)"))
 
 
+def epoch_seconds(c: str | Column) -> Column:
+    """A zone-less UTC timestamp as whole epoch seconds."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+
+
 def minute_floor(c: str | Column) -> Column:
     """A zone-less timestamp floored to its minute."""
     # date_trunc would pass through the session's time zone, whose clock may change

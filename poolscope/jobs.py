@@ -28,6 +28,8 @@ from poolscope.plans import backtest as BT
 from poolscope.plans import load as L
 from poolscope.plans import maintenance as MT
 from poolscope.plans import readings as RD
+from poolscope.plans import recovery as RC
+from poolscope.plans import run_log as RL
 from poolscope.plans.store import Store, store_columns
 from poolscope.session import fresh_folder
 from poolscope.sources import archive as AR
@@ -590,6 +592,16 @@ def minute_refresh(spark: SparkSession, folder: str, archive: bool = False) -> D
     return analysis
 
 
+def minute_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per poll of the raw pages: what its load read, rejected and added, and the tables' sizes after it."""
+    return RL.log_runs(layered_store(spark, folder), _pages(spark, folder))
+
+
+def recover_rejected_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows recovered from rejected landed rows whose faults the store can mend."""
+    return RC.recover_rejected_history(layered_store(spark, folder), _landed(spark, folder))
+
+
 def paged_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every page the poller asks for, per poll, answered from the landed api_pages."""
     pages = _pages(spark, folder)

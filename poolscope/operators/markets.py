@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolscope.functions.columns import nan_to_null, utc_day
+from poolscope.functions.columns import epoch_seconds, nan_to_null, utc_day
 from poolscope.operators.analysis import VALUE_COLUMNS
 from poolscope.operators.snapshot import snapshot
 
@@ -109,9 +109,8 @@ def reported_volume_check(landed: DataFrame) -> DataFrame:
     the last row of a time-range frame, which follows gaps without a join.
     """
     hour = {"trade_hour": F.col("volume.hour_1"), "fee_hour": F.col("fees.hour_1")}
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("created_at"))
     rows = snapshot(landed, hour).select(
-        "address", seconds.alias("at"), *[nan_to_null(c).alias(c) for c in hour], "cumulative_trade_volume", "cumulative_fee_volume")
+        "address", epoch_seconds("created_at").alias("at"), *[nan_to_null(c).alias(c) for c in hour], "cumulative_trade_volume", "cumulative_fee_volume")
     older = Window.partitionBy("address").orderBy("at").rangeBetween(Window.unboundedPreceding, -3600)
     rows = rows.withColumn("base", F.last(F.struct("cumulative_trade_volume", "cumulative_fee_volume")).over(older))
     measures = [F.struct(F.lit(name).alias("measure"), F.col(f"{name}_hour").alias("reported"),

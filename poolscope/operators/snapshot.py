@@ -45,7 +45,8 @@ def with_validation(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reject_reason())
 
 
-def _shaped(valid: DataFrame, extra: dict[str, Column]) -> DataFrame:
+def shape_rows(valid: DataFrame, extra: dict[str, Column]) -> DataFrame:
+    """Landed rows with the columns of a snapshot and those of ``extra``, numbers parsed."""
     return valid.select(
         epoch_to_timestamp("created_at").alias("created_at"),
         "address", "name", "mint_x", "mint_y", "bin_step",
@@ -62,7 +63,7 @@ def valid_active(rows: DataFrame, extra: dict[str, Column] | None = None) -> Dat
 
     ``extra`` adds columns computed from the landed row.
     """
-    return _shaped(with_validation(rows).filter(F.col("reason").isNull() & is_active()), extra or {})
+    return shape_rows(with_validation(rows).filter(F.col("reason").isNull() & is_active()), extra or {})
 
 
 def first_listing(shaped: DataFrame, position: tuple[str, str] = ("page", "pos")) -> DataFrame:
