@@ -3,11 +3,12 @@
 The transducer reads a text's characters and writes piece ids. It composes three parts:
 
 * the normaliser, which puts a space before the text and writes spaces as U+2581;
-* the pieces: one arc for each piece that the text holds at a place, and for a character
-  without a piece an arc that writes the ids of its UTF-8 bytes;
+* the pieces, compiled into an automaton over characters: one arc for each piece that the text
+  holds at a place, and for a character without a piece an arc that writes the ids of its
+  UTF-8 bytes;
 * the merge rules of the byte-pair model: its states are the last pieces, and a piece may
   follow another at no cost if merging the two texts gives these two pieces again, else
-  at infinite cost.
+  at infinite cost. The pieces' merge trees tell which.
 
 The shortest path in the tropical semiring (least sum of costs) is then the one path that
 the model's merges lead to, so ids equal those of the sentencepiece library.
@@ -29,6 +30,8 @@ from poolscope.llm.encoding import WordCache
 from poolscope.llm.tables import slices
 
 SPACE = "▁"
+#: Text that the usual normalisers change: wide and joined letters, an accent of its own, runs of spaces.
+ODD_TEXT = "Ａ ﬁ  e\u0301 "
 #: Remembered piece pairs, at most.
 CACHED_PAIRS = 2_000_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -41,13 +44,23 @@ class PieceTransducer:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
+        if model.normalize(ODD_TEXT) != SPACE + ODD_TEXT.replace(" ", SPACE):
+            raise ValueError(f"{path} changes texts before it encodes them, which this transducer does not")
         size = model.get_piece_size()
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) for i in range(size)]
         texts = model.id_to_piece(list(range(size)))
         self.pieces = {t: i for i, t in enumerate(texts) if not special[i]}
-        self.scores = {t: model.get_score(i) for t, i in self.pieces.items()}
-        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.ranks = {t: -model.get_score(i) for t, i in self.pieces.items() if len(t) > 1}
         self.longest = max(map(len, self.pieces))
+        self.halves: dict[str, tuple[str, str] | None] = {}
+        self.late: set[str] = set()
+        self.automaton: dict = {}
+        for piece in self.pieces:
+            state = self.automaton
+            for character in piece:
+                state = state.setdefault(character, {})
+            state[""] = piece
+        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.follows: dict[tuple[str, str], bool] = {}
         self.surface = [t.replace(SPACE, " ").encode() for t in texts]
         for b, i in enumerate(self.bytes):
@@ -61,14 +74,52 @@ class PieceTransducer:
         """Merge the characters of a short text as the model was trained to: best score first."""
         parts = list(text)
         while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts[:-1], parts[1:], strict=True)]
-            best = max(scores)
-            if best == -np.inf:
+            ranks = [self.ranks.get(a + b, np.inf) for a, b in zip(parts[:-1], parts[1:], strict=True)]
+            best = min(ranks)
+            if best == np.inf:
                 break
-            k = scores.index(best)
+            k = ranks.index(best)
+            if len(parts) == 2:
+                self.halves[text] = (parts[0], parts[1])
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
+    def _rank(self, piece: str) -> float:
+        """When the piece is merged; single characters are there from the start."""
+        return self.ranks[piece] if len(piece) > 1 else -np.inf
+
+    def tree(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces that a piece is merged from; none for a character, or where merging leads elsewhere."""
+        if piece not in self.halves:
+            self.halves[piece] = None
+            if len(piece) > 1 and self.merge(piece) == [piece]:
+                if max(map(self._rank, self.halves[piece])) > self._rank(piece):
+                    self.late.add(piece)
+            elif len(piece) > 1:
+                self.halves[piece] = None
+        return self.halves[piece]
+
+    def _keeps_apart(self, a: str, b: str) -> bool:
+        """Whether merging the text of two pieces gives these two, by comparing their merge trees.
+
+        Merges go by rank, of equal ones the left first. Taken back from the last one, they show
+        all pairs of pieces that met at the border: a pair that merges before the next merge on
+        either side would have joined the two.
+        """
+        if a + b in self.ranks:
+            return False
+        while True:
+            left, right = self.tree(a), self.tree(b)
+            if not left and not right:
+                return True
+            if left and (not right or self.ranks[a] > self.ranks[b]):
+                until, a, tied = self.ranks[a], left[1], False
+            else:
+                until, b, tied = self.ranks[b], right[0], True
+            met = self.ranks.get(a + b)
+            if met is not None and (met < until or tied and met == until):
+                return False
+
     def cost(self, last: str, piece: str) -> float:
         """The weight of the arc from ``last`` to ``piece``; an empty ``last`` starts a word."""
         key = (last, piece)
@@ -76,35 +127,54 @@ class PieceTransducer:
         if free is None:
             if len(self.follows) > CACHED_PAIRS:
                 self.follows.clear()
-            free = self.follows[key] = self.merge(last + piece) == [p for p in key if p]
+            free = all(len(p) < 2 or self.tree(p) for p in key)
+            if free and last:
+                # where a part has a later rank than its whole, the order of merges is not that of ranks
+                late = self.late and any(p in self.late for k in key for p in self._parts(k))
+                free = self.merge(last + piece) == [last, piece] if late else self._keeps_apart(last, piece)
+            self.follows[key] = free
         return 0.0 if free else np.inf
 
+    def _parts(self, piece: str) -> Iterator[str]:
+        yield piece
+        for part in self.tree(piece) or ():
+            yield from self._parts(part)
+
+    def _arcs(self, text: str, at: int) -> list[str]:
+        """The pieces that the text holds at a place, shortest first, or the character itself if there is none."""
+        state, found = self.automaton, []
+        for character in text[at:at + self.longest]:
+            state = state.get(character)
+            if state is None:
+                break
+            if "" in state:
+                found.append(state[""])
+        return found or [text[at]]
+
     def shortest_path(self, text: str) -> list[str]:
         """The pieces on the cheapest path; a character without a piece stands for its bytes.
 
-        For each place one state can be reached at finite cost: that of its prefix's own
-        encoding. So the search keeps one last piece for each place.
+        Costs are 0 or infinite, so the first path to the end at finite cost is the shortest.
+        Long arcs are tried first. At each place one state can be reached at finite cost, that
+        of its prefix's own encoding, so a place that led nowhere is not tried again.
         """
-        n = len(text)
-        last: list[str | None] = ["", *[None] * n]
-        for at in range(n):
-            before = last[at]
-            if before is None:
-                continue
-            if text[at] not in self.pieces:
-                last[at + 1] = text[at]
-                continue
-            if before not in self.pieces:
-                before = ""  # bytes merge with nothing
-            for end in range(at + 1, min(at + self.longest, n) + 1):
-                piece = text[at:end]
-                if piece in self.pieces and last[end] is None and self.cost(before, piece) == 0:
-                    last[end] = piece
-        path, at = [], n
-        while at:
-            path.append(last[at])
-            at -= len(last[at])
-        return path[::-1]
+        n, at, path = len(text), 0, [""]
+        open_arcs, reached = [self._arcs(text, 0)] if text else [], bytearray(n + 1)
+        while at < n:
+            last, arcs = path[-1], open_arcs[-1]
+            while arcs:
+                piece = arcs.pop()
+                end = at + len(piece)
+                # bytes merge with nothing
+                if not reached[end] and (piece not in self.pieces or self.cost(last if last in self.pieces else "", piece) == 0):
+                    reached[end], at = 1, end
+                    path.append(piece)
+                    open_arcs.append(self._arcs(text, at) if at < n else [])
+                    break
+            else:
+                open_arcs.pop()
+                at -= len(path.pop())
+        return path[1:]
 
     def _encode_word(self, word: bytes) -> bytes:
         ids = array("I")
@@ -149,17 +219,6 @@ def transducer(path: str) -> PieceTransducer:
     return _TRANSDUCERS[path]
 
 
-def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
-    """``doc_id`` and the piece ``ids`` of every row's whole text."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = transducer(model)
-        for batch in batches:
-            ids = [code.encode(t).astype(np.int32) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
-
-
 def piece_summary(documents: DataFrame, model: str) -> DataFrame:
     """Encode and decode every text: ``doc_id``, ``n_pieces``, ``ids_crc32``, and whether the text came back.
 
