@@ -146,7 +146,10 @@ def labelled_pages(sentences: list[str], count: int, seed: int = 0) -> list[Chai
 
 def sample_sentences(pages: DataFrame, count: int = SENTENCE_PAGES) -> list[str]:
     """Sentences of ``count`` pages of ordinary length, to fill training pages with."""
-    chosen = pages.where("length(html) < 100000").select("page_id", "html").orderBy(F.xxhash64("page_id"), "html").limit(count)
+    # ids first, so that each task sends few pages to the driver
+    ordinary = pages.where("length(html) < 100000").select("page_id", "html")
+    ids = ordinary.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(count).distinct()
+    chosen = ordinary.join(F.broadcast(ids), "page_id", "left_semi").orderBy(F.xxhash64("page_id"), "html").limit(count)
     texts = [b.text for row in chosen.collect() for b in page_blocks(row["html"])]
     return [s.replace("<", " ").replace("&", " ") + "." for t in texts for s in t.replace(_MARK, "").rstrip(".").split(". ") if s.strip(" <&")]
 
