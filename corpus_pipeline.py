@@ -19,6 +19,10 @@ from poolscope.llm.rule_ensemble import fit_quality, score_quality
 from poolscope.llm.tables import read_documents, stored
 
 
+#: A document stays if at least this share of its text is left without repeated lines.
+MIN_REMAINS = 0.2
+
+
 def _as_before(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` with the changed text and its length."""
     return changed.select(*(F.char_length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
@@ -41,8 +45,14 @@ def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that repeat across documents; every document stays, if shortened."""
-    return _as_before(drop_repeated_lines(docs), docs)
+    """Remove lines that repeat across documents, and documents of which next to nothing is left.
+
+    Those are copies: their text stays in the documents that had its lines first.
+    """
+    size = F.char_length(F.coalesce("text", F.lit("")))
+    cut = drop_repeated_lines(docs.withColumn("size before", size))
+    remains = (F.col("n_dropped") == 0) | (size >= MIN_REMAINS * F.col("`size before`"))
+    return _as_before(cut.where(remains), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -68,14 +68,19 @@ def _by_group(targets: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return list(zip(map(int, there), np.split(order, starts[1:]), strict=True))
 
 
-def log_probabilities(w: Weights, ids: np.ndarray, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log probability of each target after the ids of its window up to its place."""
+def log_probabilities(w: Weights, ids: np.ndarray, before: np.ndarray, targets: np.ndarray,
+                      first: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability of each target after the ids of its window up to its place.
+
+    The second result is that of any id of the ``first`` groups at the same place.
+    """
     o = _read(w, ids, before)[0].reshape(-1, WIDTH)
     flat = targets.reshape(-1)
-    out = _log_share(o @ w["group"] + w["group_bias"], flat // GROUP)
+    groups = _softmax(o @ w["group"] + w["group_bias"])
+    out, among = np.log(groups[np.arange(len(flat)), flat // GROUP]), np.log(groups[:, :first].sum(1))
     for g, places in _by_group(flat):
         out[places] += _log_share(o[places] @ w["member"][g] + w["member_bias"][g], flat[places] % GROUP)
-    return out.reshape(targets.shape)
+    return out.reshape(targets.shape), among.reshape(targets.shape)
 
 
 def gradient(w: Weights, ids: np.ndarray, before: np.ndarray, targets: np.ndarray,

@@ -3,7 +3,13 @@
 Words are lower-cased (A-Z) and spelled in subword ids of a public vocabulary's first ranks.
 The model is trained in rounds on every window of all training texts: each part of them
 trains it, and the weights are averaged. Word counts cover all training texts. They give
-the baseline, and half the weight of a known word's probability in the score.
+the baseline, and half the weight of a word's probability in the score.
+
+Both halves are probabilities of the next word, so the score is one of the whole text. The
+ids of "the" also begin "there", so a word's probability includes that it ends: that the
+next id begins a word or ends the text. Given that, the next word is drawn from those ids
+alone. Ids that begin a word have groups of their own in the model, so that their share is
+a sum over groups.
 """
 
 from __future__ import annotations
@@ -19,24 +25,28 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.llm.attention import WINDOW, Weights, log_probabilities, new_weights, train, windows
+from poolscope.llm.attention import GROUP, WINDOW, Weights, log_probabilities, new_weights, train, windows
 from poolscope.llm.encoding import WordCache
 from poolscope.llm.hashing import batch_words
 from poolscope.llm.tables import slices, stored
 
-#: Subword ids: the single bytes and the first merges of the vocabulary. One more id ends a text.
+#: Ranks of the vocabulary in use: the single bytes and the first merges.
 RANKS = 2047
+#: The id that ends a text; ids that begin a word follow it, from the next group on all others.
+END = 0
+#: Number of ids, with those that fill up the groups of the first kind.
+IDS = RANKS + 1 + GROUP
 #: Rounds of training, and in each round the steps of a part (at least) and the windows of a step.
 ROUNDS, STEPS, BATCH = 4, 200, 32
 #: Windows that are mixed before they are packed in batches.
 MIXED = ROUNDS * STEPS * BATCH
 #: A word this frequent is common: at most this many words can be, so their counts fit in each worker.
 COMMON = 1_000_000
-_SPELLERS: dict[str, WordCache] = {}
+_SPELLERS: dict[str, tuple[WordCache, int]] = {}
 
 
-def speller(path: str) -> WordCache:
-    """This worker's cache of words in subword ids, from a file of ranks."""
+def speller(path: str) -> tuple[WordCache, int]:
+    """This worker's cache of words in subword ids, from a file of ranks, and how many groups begin words."""
     if path not in _SPELLERS:
         import tiktoken
 
@@ -44,7 +54,15 @@ def speller(path: str) -> WordCache:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
         code = tiktoken.Encoding("first ranks", pat_str=r"(?s).+", special_tokens={},
                                  mergeable_ranks={t: r for t, r in ranks.items() if r < RANKS})
-        _SPELLERS[path] = WordCache(lambda w: array("I", code.encode_ordinary(" " + w.decode())).tobytes())
+        begins = [r for t, r in ranks.items() if r < RANKS and t.startswith(b" ")]
+        groups = -(-(len(begins) + 1) // GROUP)
+        place = {r: k for k, r in enumerate(begins, END + 1)}
+        place |= {r: k for k, r in enumerate((r for r in range(RANKS) if r not in place), groups * GROUP)}
+
+        def spell(word: bytes) -> bytes:
+            return array("I", [place[r] for r in code.encode_ordinary(" " + word.decode())]).tobytes()
+
+        _SPELLERS[path] = WordCache(spell), groups
     return _SPELLERS[path]
 
 
@@ -54,7 +72,7 @@ HELD = 1 << 20
 
 def streams(texts: pa.Array, path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ids of each text, with the end id last, and how many ids each of its tokens has."""
-    spell = speller(path)
+    spell = speller(path)[0]
     held: list[list[bytes]] = []
 
     def flush() -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -63,7 +81,7 @@ def streams(texts: pa.Array, path: str) -> Iterator[tuple[np.ndarray, np.ndarray
         at = 0
         for words in held:
             last = at + len(words)
-            yield np.append(ids[ends[at]:ends[last]], np.uint32(RANKS)), np.append(sizes[at:last], 1)
+            yield np.append(ids[ends[at]:ends[last]], np.uint32(END)), np.append(sizes[at:last], 1)
             at = last
 
     size = 0
@@ -112,7 +130,7 @@ def training_windows(documents: DataFrame, ranks: str) -> DataFrame:
 
         for batch in slices(batches):
             for stream, _ in streams(batch.column(0), ranks):
-                _, before, targets, counts = windows(stream, RANKS)
+                _, before, targets, counts = windows(stream, END)
                 held.append((np.hstack([before, targets[:, -2:]]).astype(np.int16), np.packbits(counts, axis=1)))
                 size += len(counts)
                 if size >= MIXED:
@@ -140,7 +158,7 @@ def fit_attention(documents: DataFrame, ranks: str) -> Weights:
     Only a corpus too small for ``ROUNDS * STEPS`` steps is gone over again. Spark does
     the averaging, and one model comes back.
     """
-    weights = new_weights(RANKS + 1)
+    weights = new_weights(IDS)
     names = list(weights)
     batches = stored(training_windows(documents, ranks), "training-windows")
     count = batches.count()
@@ -177,18 +195,27 @@ def fit_attention(documents: DataFrame, ranks: str) -> Weights:
 
 
 def _spelled(texts: pa.Array, ranks: str, weights: Weights) -> np.ndarray:
-    """The model's natural log probability of every token of all texts, in order."""
-    out, held, size = [], [], 0
+    """The model's natural log probability of every token of all texts, in order.
+
+    That of a word is the chance of its first id among those that begin words, of its further
+    ids, and of a new word or the end after them.
+    """
+    out, held, size, groups = [], [], 0, speller(ranks)[1]
 
     def flush() -> None:
         ids, before, targets, counted = (np.concatenate(x) for x in zip(*(h[1] for h in held), strict=True))
-        parts = [log_probabilities(weights, ids[at:at + 64], before[at:at + 64], targets[at:at + 64])[counted[at:at + 64]]
+        parts = [[x[counted[at:at + 64]] for x in log_probabilities(weights, ids[at:at + 64], before[at:at + 64], targets[at:at + 64], groups)]
                  for at in range(0, len(ids), 64)]
+        own, begins = (np.concatenate(x).astype(np.float64) for x in zip(*parts, strict=True))
         sizes = np.concatenate([h[0] for h in held])
-        out.append(np.add.reduceat(np.concatenate(parts).astype(np.float64), np.cumsum(sizes) - sizes))
+        first = np.cumsum(sizes) - sizes
+        begins = begins[first]
+        ended = np.append(begins[1:], 0)
+        ended[np.cumsum([len(h[0]) for h in held]) - 1] = 0  # nothing follows the end of a text
+        out.append(np.add.reduceat(own, first) - begins + ended)
 
     for stream, sizes in streams(texts, ranks):
-        held.append((sizes, windows(stream, RANKS)))
+        held.append((sizes, windows(stream, END)))
         size += len(stream)
         if size > 1 << 16:
             flush()

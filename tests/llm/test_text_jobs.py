@@ -102,6 +102,16 @@ def test_transducer_equals_the_library():
         assert code.decode(ids) == (text or "")
 
 
+def test_merge_trees_tell_what_merging_does():
+    code, random = PieceTransducer(jobs.tokenizer_file("piece_bpe_32k.model")), np.random.default_rng(10)
+    plain = [p for p in code.pieces if "▁" not in p]
+    checked = 0
+    for a, b in random.choice(plain, (4000, 2)).tolist():
+        assert (code.cost(a, b) == 0) == (code.merge(a + b) == [a, b])
+        checked += code.cost(a, b) == 0
+    assert 0 < checked < 4000
+
+
 def test_line_dedup_matches_sql(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     con = duckdb.connect()
@@ -243,7 +253,7 @@ def test_attention_gradient():
         losses = []
         for step in (1e-5, -2e-5):
             weights[name][place] += step
-            losses.append(-attention.log_probabilities(weights, ids, before, targets).mean())
+            losses.append(-attention.log_probabilities(weights, ids, before, targets)[0].mean())
         weights[name][place] += 1e-5
         assert slope[place] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-3)
 
@@ -277,8 +287,48 @@ def test_scores_and_baseline(spark):
     assert len(rows) == 13 and score_texts(empty_rows(spark), training, path).count() == 0
 
 
+def test_next_word_probabilities_sum_to_one():
+    """Over all words of up to three ids; longer ones hold what is missing to one."""
+    path = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    groups, random = scoring.speller(path)[1], np.random.default_rng(9)
+    weights = {n: a + random.normal(size=a.shape).astype(np.float32) * 0.3 for n, a in attention.new_weights(4 * 64).items()}
+    first, more = np.arange(2 * 64), np.arange(2 * 64, 4 * 64)  # a tiny vocabulary: two groups begin words, two go on
+    assert groups < scoring.IDS // 64
+
+    def chances(stream):
+        """Log chances of every next id after ``stream``, and of a word beginning there."""
+        ids, before = (np.tile(np.array(x)[None], (256, 1)) for x in (stream, [0, *stream[:-1]]))
+        targets = np.tile(np.array([*stream[1:], 0])[None], (256, 1))
+        targets[:, -1] = np.arange(256)
+        own, begins = attention.log_probabilities(weights, ids, before, targets, 2)
+        return own[:, -1], begins[0, -1]
+
+    own, begins = chances([0, 5])
+    assert np.exp(own).sum() == pytest.approx(1, rel=1e-4) and np.exp(own[first]).sum() == pytest.approx(np.exp(begins), rel=1e-4)
+    for a in (3, 77):  # after a first id the word ends, or goes on and then ends or goes on
+        after, ends = chances([0, 5, a])
+        total = np.exp(ends)
+        for b in more:
+            then, ends = chances([0, 5, a, b])
+            total += np.exp(after[b]) * (np.exp(ends) + np.exp(then[more]).sum())
+        assert total == pytest.approx(1, rel=1e-4)
+
+
+def test_a_text_scores_as_its_ids_do(monkeypatch):
+    path = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    weights, texts = attention.new_weights(scoring.IDS), pa.array(["one two", "", "three of a kind"])
+    at = 0
+    tokens = scoring._spelled(texts, path, weights)
+    for stream, sizes in scoring.streams(texts, path):
+        own, begins = attention.log_probabilities(weights, *attention.windows(stream, scoring.END)[:3], scoring.speller(path)[1])
+        # a text always begins with a word or its end, so that chance is given
+        assert tokens[at:at + len(sizes)].sum() == pytest.approx(own[0, :len(stream)].sum() - begins[0, 0], rel=1e-4)
+        assert (tokens[at:at + len(sizes)] < 0).all()
+        at += len(sizes)
+
+
 def test_every_id_trains_once(spark):
-    path, end = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken"), scoring.RANKS
+    path, end = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken"), scoring.END
     trained = Counter()
     for row in scoring.training_windows(odd_rows(spark), path).collect():
         _, _, targets, counts = scoring.unpacked(row.ids, row.counts)
@@ -292,7 +342,7 @@ def test_every_id_trains_once(spark):
 def test_rare_words_count_like_common_ones(spark, monkeypatch):
     path = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     data, training = odd_rows(spark).where("doc_id <> 13"), F.col("doc_id") % 2 == 0
-    weights = attention.new_weights(scoring.RANKS + 1)
+    weights = attention.new_weights(scoring.IDS)
     monkeypatch.setattr(scoring, "fit_attention", lambda *_: weights)
     found = []
     for common in (scoring.COMMON, 0):  # with 0, no word is common
