@@ -19,7 +19,7 @@ from poolscope.llm.rule_ensemble import fit_quality, score_quality
 from poolscope.llm.tables import read_documents, stored
 
 
-#: A document stays if at least this share of its text is left without repeated lines.
+#: A document stays if at least this share of its lines is left without repeated ones.
 MIN_REMAINS = 0.2
 
 
@@ -49,10 +49,9 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Those are copies: their text stays in the documents that had its lines first.
     """
-    size = F.char_length(F.coalesce("text", F.lit("")))
-    cut = drop_repeated_lines(docs.withColumn("size before", size))
-    remains = (F.col("n_dropped") == 0) | (size >= MIN_REMAINS * F.col("`size before`"))
-    return _as_before(cut.where(remains), docs)
+    cut = drop_repeated_lines(docs)
+    # judged by counts alone: a filter on the cut text would cut it again for each line
+    return _as_before(cut.where(F.col("n_lines") - F.col("n_dropped") >= MIN_REMAINS * F.col("n_lines")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

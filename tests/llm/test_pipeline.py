@@ -63,4 +63,4 @@ def test_line_dedup_drops_emptied_copies_only(spark):
     rows = [(1, story(1)), (2, story(1)), (3, f"{shared}\n{story(2)}"), (4, f"{story(3)}\n{shared}"), (5, ""), (6, None), (7, shared + "\nrest")]
     docs = spark.createDataFrame([(i, t, "en", 0, "s", "k") for i, t in rows], SCHEMA)
     found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_lines(spark, docs, "").collect()}
-    assert set(found) == {1, 3, 4, 5, 6} and found[4] == (story(3), len(story(3))) and found[3][0] == rows[2][1]
+    assert set(found) == {1, 3, 4, 5, 6, 7} and found[7] == ("rest", 4) and found[4] == (story(3), len(story(3))) and found[3][0] == rows[2][1]
