@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope import schemas
 from poolscope.functions.columns import HORIZON_LABELS
 from poolscope.operators import analysis as A
 from poolscope.operators import approx as X
@@ -22,14 +21,18 @@ from poolscope.operators import dimensions as D
 from poolscope.operators import markets as M
 from poolscope.operators import reports as R
 from poolscope.operators import snapshot as S
+from poolscope.operators import tokens as T
 from poolscope.operators import versions as V
 from poolscope.plans import archive as ARC
 from poolscope.plans import backtest as BT
+from poolscope.plans import forecast as FC
 from poolscope.plans import load as L
 from poolscope.plans import maintenance as MT
 from poolscope.plans import readings as RD
+from poolscope.plans import rebuild as RB
 from poolscope.plans import recovery as RC
 from poolscope.plans import run_log as RL
+from poolscope.plans import thinning as TH
 from poolscope.plans.store import Store, store_columns
 from poolscope.session import fresh_folder
 from poolscope.sources import archive as AR
@@ -43,6 +46,10 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pair_history")
 
 
+def _all_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _history(spark, folder).unionByName(read_table(spark, folder, "older_history"))
+
+
 # ---- analysis ---------------------------------------------------------------------
 
 def pair_history_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,9 +140,7 @@ def snapshot_from_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable pages and invalid pool objects, each with a reason."""
-    rows = S.with_validation(P.pool_rows(_pages(spark, folder), bad=True))
-    reason = F.when(F.col("pos").isNull(), P.BAD_PAGE).otherwise(F.col("reason"))
-    return rows.withColumn("reason", reason).where("reason IS NOT NULL").select(*schemas.REJECTS.fieldNames())
+    return RB.page_rejects(P.pool_rows(_pages(spark, folder), bad=True))
 
 
 def parse_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,6 +426,21 @@ def market_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     return M.market_price_spread(_history(spark, folder), _pairs(spark, folder))
 
 
+def pool_net_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """What liquidity providers earned per pool and closed day: fees less the loss from price moves."""
+    return M.pool_net_yield(closing_readings(spark, folder), _pairs(spark, folder))
+
+
+def stored_history_gaps_by_token(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which no pool of a token has history, and whether the poller was down."""
+    return T.token_history_gaps(_all_history(spark, folder), _pairs(spark, folder), _tokens(spark, folder))
+
+
+def token_prices(spark: SparkSession, folder: str, base: int | None = None) -> DataFrame:
+    """Every traded token's price in one common token, through chains of pools."""
+    return T.token_prices(_history(spark, folder), _pairs(spark, folder), _tokens(spark, folder), base)
+
+
 def reported_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     """The API's own hourly volume and fees per pool, beside the growth of its counters."""
     return M.reported_volume_check(_landed(spark, folder))
@@ -490,8 +510,7 @@ def analysis_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 def closing_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each pool's last known readings at the end of every closed day, as the store keeps them."""
-    history = _history(spark, folder).unionByName(read_table(spark, folder, "older_history"))
-    store = Store(spark, fresh_folder(spark, "store"), {"pair_history": history})
+    store = Store(spark, fresh_folder(spark, "store"), {"pair_history": _all_history(spark, folder)})
     store.create()
     RD.update_closing_readings(store)
     return RD.read_closing_readings(store)
@@ -512,6 +531,11 @@ def pool_yield_alerts(spark: SparkSession, folder: str, threshold: float = 1.0)
     return BT.yield_alerts(_history(spark, folder), _pairs(spark, folder), threshold)
 
 
+def fee_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pool's forecast fees beside the actual ones, for the last two days of the older history."""
+    return FC.backtest_forecast(read_table(spark, folder, "older_history"))
+
+
 # ---- streams ------------------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, folder: str, options) -> Store:
@@ -581,6 +605,21 @@ def compact_history_day(spark: SparkSession, folder: str, day=None, files: int =
     return MT.compact_history_day(store, day, files)
 
 
+def thin_old_history(spark: SparkSession, folder: str, keep_days: int = 7) -> DataFrame:
+    """A copy of all stored history, thinned to one row per pool and hour before the last ``keep_days``."""
+    store = Store(spark, fresh_folder(spark, "thinning"))
+    store.create()
+    store.append_history(_all_history(spark, folder))
+    return TH.thinned_history(store, keep_days)
+
+
+def store_rebuild(spark: SparkSession, folder: str, offset_hours: int = 2) -> DataFrame:
+    """The wide history of a store that is rebuilt from raw pages, landed rows and archive files alone."""
+    store = Store(spark, fresh_folder(spark, "rebuilt"))
+    store.create()
+    return RB.rebuild(store, _pages(spark, folder), _landed(spark, folder), _archive_lines(spark, folder), offset_hours)
+
+
 def minute_refresh(spark: SparkSession, folder: str, archive: bool = False) -> DataFrame:
     """The per-minute job over the raw pages; returns the stored analysis after the run."""
     store = layered_store(spark, folder)

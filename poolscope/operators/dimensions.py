@@ -24,15 +24,15 @@ def token_offers(snap: DataFrame) -> DataFrame:
                  F.lit(0).alias("side_rank")),
         F.struct(F.col("mint_y").alias("mint"), sy.alias("symbol"), F.lit("y").alias("side"),
                  F.lit(1).alias("side_rank")))
-    offers = snap.select("created_at", "page", "pos", "mint_x", "mint_y", "name",
+    offers = snap.select("created_at", "page", "pos", "address", "mint_x", "mint_y", "name",
                          F.inline(both))
     same = (F.col("mint_x") == F.col("mint_y")) & (sx.eqNullSafe(sy))
     return offers.filter(~((F.col("side") == "y") & same)).select(
-        "created_at", "page", "pos", "mint", "symbol", "side", "side_rank")
+        "created_at", "page", "pos", "address", "mint", "symbol", "side", "side_rank")
 
 
 def _offer_order() -> Column:
-    return F.struct("created_at", "side_rank", "page", "pos")
+    return F.struct("created_at", "side_rank", "page", "pos", "address")
 
 
 def token_candidates(snap: DataFrame) -> DataFrame:

@@ -120,3 +120,50 @@ def reported_volume_check(landed: DataFrame) -> DataFrame:
     return both.groupBy("address", "measure").agg(
         F.count("*").alias("polls"), F.avg("reported").alias("reported"), F.avg("counted").alias("counted"),
         F.max(F.abs(F.col("reported") - F.col("counted"))).alias("max_difference"))
+
+
+def pool_net_yield(readings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per closed day and pool, what a liquidity provider earned: fees less the loss from the move of the price.
+
+    ``readings`` are closing readings. The loss is that of an evenly split position against
+    holding both tokens, in a form that gives the same when the pool's sides are swapped.
+    """
+    pool = Window.partitionBy("pair_id").orderBy("day")
+    fees, price = F.col("cumulative_fee_volume"), F.col("price")
+    days = readings.select("day", "pair_id", price, fees, F.lag("price").over(pool).alias("opened"),
+                           F.lag("liquidity").over(pool).alias("placed"), F.lag(fees).over(pool).alias("before"))
+    sound = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("price", "opened", "placed")]
+    known = days.where(sound[0] & sound[1] & sound[2] & fees.isNotNull() & F.col("before").isNotNull())
+    fee_pct = 100 * (fees - F.col("before")) / F.col("placed")
+    loss = 100 * F.pow(F.sqrt(price) - F.sqrt("opened"), 2) / (price + F.col("opened"))
+    names = pairs.select(F.col("id").alias("pair_id"), "pair_address", "name")
+    return known.join(names, "pair_id", "left").select(
+        "day", "pair_id", "pair_address", "name", fee_pct.alias("fee_pct"), (0 - loss).alias("price_loss_pct"), (fee_pct - loss).alias("net_pct"))
+
+
+POOL_NET_YIELD_SQL = """
+WITH history AS (
+  SELECT pair_id, created_at, created_at::DATE AS day, CASE WHEN NOT isnan(price) THEN price END AS price,
+    CASE WHEN NOT isnan(liquidity) THEN liquidity END AS liquidity, cumulative_trade_volume AS trade, cumulative_fee_volume AS fee
+  FROM (SELECT * FROM older_history UNION ALL SELECT * FROM pair_history)
+), filled AS (
+  SELECT pair_id, day, row_number() OVER (PARTITION BY pair_id, day ORDER BY created_at DESC, price DESC NULLS LAST,
+      liquidity DESC NULLS LAST, trade DESC NULLS LAST, fee DESC NULLS LAST) AS place,
+    last_value(price IGNORE NULLS) OVER so_far AS price, last_value(liquidity IGNORE NULLS) OVER so_far AS liquidity,
+    last_value(fee IGNORE NULLS) OVER so_far AS fee
+  FROM history
+  WINDOW so_far AS (PARTITION BY pair_id ORDER BY created_at, price NULLS FIRST, liquidity NULLS FIRST, trade NULLS FIRST, fee NULLS FIRST
+                    ROWS UNBOUNDED PRECEDING)
+), days AS (
+  SELECT pair_id, day::DATE AS day
+  FROM (SELECT DISTINCT pair_id FROM history), (SELECT unnest(generate_series(min(day), max(day) - 1, INTERVAL 1 DAY)) AS day FROM history)
+), closing AS (
+  SELECT d.day, pair_id, price, liquidity, fee
+  FROM days d ASOF JOIN (SELECT * FROM filled WHERE place = 1) f USING (pair_id, day)
+)
+SELECT c.day, c.pair_id, pair_address, name, 100 * (c.fee - o.fee) / o.liquidity AS fee_pct,
+  -100 * pow(sqrt(c.price / o.price) - 1, 2) / (1 + c.price / o.price) AS price_loss_pct, fee_pct + price_loss_pct AS net_pct
+FROM closing c JOIN closing o ON o.pair_id = c.pair_id AND o.day = c.day - 1 LEFT JOIN pairs ON pairs.id = c.pair_id
+WHERE c.fee IS NOT NULL AND o.fee IS NOT NULL AND c.price > 0 AND isfinite(c.price) AND o.price > 0 AND isfinite(o.price)
+  AND o.liquidity > 0 AND isfinite(o.liquidity)
+"""

@@ -8,30 +8,49 @@ whole older history.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolscope.functions.columns import nan_to_null, utc_day
+from poolscope.functions.columns import hour_floor, nan_to_null, utc_day
 from poolscope.operators.analysis import VALUE_COLUMNS
 
 READING_COLUMNS = ["day", "pair_id", "last_seen", *VALUE_COLUMNS]
 
 
 def day_readings(history: DataFrame) -> DataFrame:
-    """Per pool and day with rows: its last poll, and each column's last non-NULL value of the day.
+    """Per pool and day with rows: its last poll, and each column's last non-NULL value of the day."""
+    return last_readings(history, "day", F.col("day") if "day" in history.columns else utc_day("created_at"))
+
+
+def last_readings(history: DataFrame, name: str, period: Column, *extra: Column) -> DataFrame:
+    """Per pool and ``period`` with rows: its last poll, each column's last non-NULL value, and ``extra`` aggregates.
 
     An aggregate that is combined before the shuffle. Rows of one poll rank by their values,
     as in the fill, so that repeats and the order of storing don't matter.
     """
-    day = F.col("day") if "day" in history.columns else utc_day("created_at").alias("day")
-    clean = history.select(day, "pair_id", "created_at", *[nan_to_null(c).cast("double").alias(c) for c in VALUE_COLUMNS])
+    clean = history.select(period.alias(name), "pair_id", "created_at", *[nan_to_null(c).cast("double").alias(c) for c in VALUE_COLUMNS])
 
     def latest(c: str):
         order = F.struct("created_at", *VALUE_COLUMNS, F.col(c).alias("value"))
         return F.max(F.when(F.col(c).isNotNull(), order)).getField("value").alias(c)
 
-    return clean.groupBy("day", "pair_id").agg(F.max("created_at").alias("last_seen"), *map(latest, VALUE_COLUMNS))
+    return clean.groupBy(name, "pair_id").agg(F.max("created_at").alias("last_seen"), *map(latest, VALUE_COLUMNS), *extra)
+
+
+def hour_readings(history: DataFrame) -> DataFrame:
+    """Per pool and clock hour with rows: the hour's last row, filled from the pool's earlier ones.
+
+    ``thinned`` tells whether the hour already holds just that row.
+    """
+    rows = last_readings(history, "hour", hour_floor("created_at"), F.count("*").alias("_rows"))
+    pool = Window.partitionBy("pair_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = {c: F.last(c, ignorenulls=True).over(pool) for c in VALUE_COLUMNS}
+    same = [F.col(c).eqNullSafe(value) for c, value in filled.items()]
+    return rows.select("hour", "pair_id", F.col("last_seen").alias("created_at"), *[v.alias(c) for c, v in filled.items()],
+                       reduce(and_, same, F.col("_rows") == 1).alias("thinned"))
 
 
 def closing_readings(history: DataFrame, first: dt.date, last: dt.date, before: DataFrame | None = None) -> DataFrame:

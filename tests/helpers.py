@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pandas as pd
 
-TABLES = ("pair_history", "pairs", "tokens", "pool_snapshots", "api_pages", "archive_lines")
+TABLES = ("pair_history", "older_history", "pairs", "tokens", "pool_snapshots", "api_pages", "archive_lines")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
