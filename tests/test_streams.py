@@ -5,11 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from poolscope import jobs
+from poolscope import jobs, schemas
 from poolscope.operators import analysis as A
 from poolscope.operators import reports as R
 
 from tests.helpers import assert_same
+from tests.test_snapshot_load import page, pool
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +18,23 @@ def folder(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="module")
+def parted(spark, tmp_path_factory):
+    """Tables that are folders of part files: made-up pages of three polls, and an empty store."""
+    root = str(tmp_path_factory.mktemp("parted"))
+    pages = [page(60, 0, [pool("P1", "A-B")]), page(120, 0, [pool("P1", "A-B"), pool("P2", "A-B")]),
+             page(180, 0, [pool("P1", "A-B")]), (180, 1, "<html>")]
+    for name, rows, schema in (("api_pages", pages, schemas.API_PAGE), ("tokens", [], schemas.TOKENS),
+                               ("pairs", [], schemas.PAIRS), ("pair_history", [], schemas.PAIR_HISTORY)):
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_the_streaming_load_reads_part_files(spark, parted):
+    times = [r.created_at.minute for r in jobs.stream_refresh_load(spark, parted).collect()]
+    assert sorted(times) == [1, 2, 2, 3]
+
+
 def test_quarantine_of_the_stream_equals_the_batch(spark, folder):
     assert_same(jobs.stream_page_rejects(spark, folder).toPandas(), jobs.rejected_pairs(spark, folder).toPandas())
 
