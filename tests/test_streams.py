@@ -35,6 +35,12 @@ def test_the_streaming_load_reads_part_files(spark, parted):
     assert sorted(times) == [1, 2, 2, 3]
 
 
+def test_the_streamed_analysis_reads_part_files(spark, parted):
+    streamed = jobs.stream_analysis_refresh(spark, parted).toPandas()
+    assert len(streamed) > 0
+    assert_same(streamed, jobs.minute_refresh(spark, parted).toPandas(), rtol=1e-6, atol=1e-6)
+
+
 def test_quarantine_of_the_stream_equals_the_batch(spark, folder):
     assert_same(jobs.stream_page_rejects(spark, folder).toPandas(), jobs.rejected_pairs(spark, folder).toPandas())
 
