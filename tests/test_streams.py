@@ -41,6 +41,11 @@ def test_the_streamed_analysis_reads_part_files(spark, parted):
     assert_same(streamed, jobs.minute_refresh(spark, parted).toPandas(), rtol=1e-6, atol=1e-6)
 
 
+def test_the_archive_stream_reads_part_files(spark, parted):
+    assert_same(jobs.stream_archive(spark, parted).toPandas(), jobs.archive_pages(spark, parted).toPandas())
+    assert jobs.stream_archive(spark, parted).count() == 4
+
+
 def test_quarantine_of_the_stream_equals_the_batch(spark, folder):
     assert_same(jobs.stream_page_rejects(spark, folder).toPandas(), jobs.rejected_pairs(spark, folder).toPandas())
 
