@@ -46,6 +46,10 @@ def test_the_archive_stream_reads_part_files(spark, parted):
     assert jobs.stream_archive(spark, parted).count() == 4
 
 
+def test_the_streamed_quarantine_reads_part_files(spark, parted):
+    assert [(r.created_at, r.page) for r in jobs.stream_page_rejects(spark, parted).collect()] == [(180, 1)]
+
+
 def test_quarantine_of_the_stream_equals_the_batch(spark, folder):
     assert_same(jobs.stream_page_rejects(spark, folder).toPandas(), jobs.rejected_pairs(spark, folder).toPandas())
 
