@@ -50,6 +50,11 @@ def test_the_streamed_quarantine_reads_part_files(spark, parted):
     assert [(r.created_at, r.page) for r in jobs.stream_page_rejects(spark, parted).collect()] == [(180, 1)]
 
 
+def test_the_streamed_churn_reads_part_files(spark, parted):
+    rows = jobs.stream_pool_churn(spark, parted).orderBy("created_at").collect()
+    assert [tuple(r)[1:] for r in rows] == [(1, None, None), (2, 1, 0), (1, 0, 1)]
+
+
 def test_quarantine_of_the_stream_equals_the_batch(spark, folder):
     assert_same(jobs.stream_page_rejects(spark, folder).toPandas(), jobs.rejected_pairs(spark, folder).toPandas())
 
