@@ -67,7 +67,7 @@ def token_symbol_conflicts(snap: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def new_tokens(snap: DataFrame, tokens: DataFrame) -> DataFrame:
     """Mints offered by the snapshot that the stored tokens lack."""
-    return chosen_symbols(snap).join(tokens.select("mint"), "mint", "left_anti").select(
+    return chosen_symbols(snap).join(tokens.select("mint").hint("merge"), "mint", "left_anti").select(
         "mint", "symbol", "first_seen")
 
 
@@ -135,6 +135,6 @@ def first_pair_rows(snap: DataFrame) -> DataFrame:
 def history_rows(snap: DataFrame, pairs: DataFrame) -> DataFrame:
     """Snapshot rows shaped as history rows, with the pair id of each address."""
     ids = pairs.select(F.col("pair_address").alias("address"), F.col("id").alias("pair_id"))
-    return snap.join(ids, "address", "left").select(
+    return snap.join(ids.hint("merge"), "address", "left").select(
         "created_at", "pair_id", "price", "liquidity", "cumulative_trade_volume",
         "cumulative_fee_volume", "address")

@@ -4,6 +4,9 @@ Each step appends only keys the store lacks, so a repeated or resumed load chang
 nothing. New rows are materialised (reliable checkpoint) before they are appended,
 because the anti join that finds them would otherwise be re-evaluated against the
 table after the append.
+
+Stored tables are joined by shuffles: a broadcast would send them through the driver in
+every load, so a backfill of many files would send them again for each file.
 """
 
 from __future__ import annotations
@@ -58,7 +61,11 @@ def load_pairs(store: Store, snap: DataFrame, by_first_poll: bool = False) -> Da
     """
     tokens = store.tokens()
     stored = store.pairs()
-    firsts = D.first_pair_rows(snap).join(stored.select("pair_address"), "pair_address", "left_anti")
+    firsts = D.first_pair_rows(snap).join(stored.select("pair_address").hint("merge"), "pair_address", "left_anti")
+    firsts = firsts.checkpoint(eager=True)
+    # Many pools share a quote token, so ids are looked up in the few tokens that new pools name.
+    named = firsts.select(F.explode(F.array("mint_x", "mint_y")).alias("mint")).distinct()
+    tokens = tokens.join(named, "mint", "left_semi")
     tx = tokens.select(F.col("mint").alias("mint_x"), F.col("id").alias("mint_x_id"))
     ty = tokens.select(F.col("mint").alias("mint_y"), F.col("id").alias("mint_y_id"))
     rows = firsts.join(tx, "mint_x", "left").join(ty, "mint_y", "left")
@@ -84,7 +91,7 @@ def history_candidates(store: Store, snap: DataFrame) -> DataFrame:
         raise OrphanError(f"{unknown} history rows name pools that are not stored; load pairs first")
     days = [r["day"] for r in rows.select(utc_day("created_at").alias("day")).distinct().collect()]
     existing = store.history_days(days).select("pair_id", "created_at")
-    return rows.join(existing, ["pair_id", "created_at"], "left_anti").select(
+    return rows.join(existing.hint("merge"), ["pair_id", "created_at"], "left_anti").select(
         *schemas.PAIR_HISTORY.fieldNames())
 
 
@@ -103,7 +110,8 @@ def load_kept_history(store: Store, snap: DataFrame, folder: str) -> DataFrame:
         history_candidates(store, snap).write.mode("overwrite").parquet(folder)
     kept = spark.read.schema(schemas.PAIR_HISTORY).parquet(folder)
     days = [r["day"] for r in kept.select(utc_day("created_at").alias("day")).distinct().collect()]
-    left = kept.join(store.history_days(days).select("pair_id", "created_at"), ["pair_id", "created_at"], "left_anti")
+    existing = store.history_days(days).select("pair_id", "created_at")
+    left = kept.join(existing.hint("merge"), ["pair_id", "created_at"], "left_anti")
     left = left.select(*schemas.PAIR_HISTORY.fieldNames()).checkpoint(eager=True)
     if not left.isEmpty():
         store.append_history(left)

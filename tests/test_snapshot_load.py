@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from poolscope import jobs, schemas
 from poolscope.functions.columns import numeric_text, split_name
+from poolscope.operators import dimensions as D
 from poolscope.operators import snapshot as S
 from poolscope.operators import snapshot_sql as Q
 from poolscope.plans import load as L
@@ -66,6 +67,17 @@ def test_pages_snapshot_and_rejects(spark, made_up_pages):
     assert "liquidity" in keyed[(0, 4)].reason
 
 
+def test_loads_do_not_broadcast_stored_tables(spark, made_up_pages, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.create()
+    snap = S.snapshot(P.pool_rows(made_up_pages)).checkpoint(eager=True)
+    L.load(store, snap)
+    for rows in (D.new_tokens(snap, store.tokens()), L.history_candidates(store, snap)):
+        assert rows.isEmpty()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_parse_pages_keeps_everything_in_order(spark, made_up_pages):
     rows = P.parse_pages(made_up_pages).orderBy("page", "pos").collect()
     assert len(rows) == 9
