@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.llm.attention import GROUP, WINDOW, Weights, log_probabilities, new_weights, train, windows
+from poolscope.llm.attention import GROUP, WINDOW, Weights, keep_memory, log_probabilities, new_weights, train, windows
 from poolscope.llm.encoding import WordCache
 from poolscope.llm.hashing import batch_words
 from poolscope.llm.tables import slices, stored
@@ -200,12 +200,13 @@ def _spelled(texts: pa.Array, ranks: str, weights: Weights) -> np.ndarray:
     That of a word is the chance of its first id among those that begin words, of its further
     ids, and of a new word or the end after them.
     """
+    keep_memory()
     out, held, size, groups = [], [], 0, speller(ranks)[1]
 
     def flush() -> None:
         ids, before, targets, counted = (np.concatenate(x) for x in zip(*(h[1] for h in held), strict=True))
-        parts = [[x[counted[at:at + 64]] for x in log_probabilities(weights, ids[at:at + 64], before[at:at + 64], targets[at:at + 64], groups)]
-                 for at in range(0, len(ids), 64)]
+        some = [slice(at, at + 64) for at in range(0, len(ids), 64)]
+        parts = [[x[counted[k]] for x in log_probabilities(weights, ids[k], before[k], targets[k], groups, counted[k])] for k in some]
         own, begins = (np.concatenate(x).astype(np.float64) for x in zip(*parts, strict=True))
         sizes = np.concatenate([h[0] for h in held])
         first = np.cumsum(sizes) - sizes

@@ -266,6 +266,31 @@ def test_only_counted_targets_train():
     assert all((slopes[0][n] == slopes[1][n]).all() for n in weights)
 
 
+def test_only_counted_targets_are_scored():
+    random, weights = np.random.default_rng(0), attention.new_weights(256)
+    ids, before, targets = random.integers(0, 256, (3, 5, 10))
+    counts = random.random((5, 10)) < 0.6
+    for scale in (1, 300):  # with weights this large, exponentials leave the range of 32-bit floats
+        weights["group"] = weights["group"] * np.float32(scale)
+        every, some = (attention.log_probabilities(weights, ids, before, targets, 4, c) for c in (True, counts))
+        for all_of, counted in zip(every, some, strict=True):
+            assert np.isfinite(all_of).all() and not counted[~counts].any()
+            assert counted[counts] == pytest.approx(all_of[counts], rel=1e-4, abs=1e-4)
+
+
+def test_training_takes_adam_steps():
+    """Against the plain formula in double precision."""
+    random, weights = np.random.default_rng(0), {n: a.astype(float) for n, a in attention.new_weights(128).items()}
+    batches = [tuple(random.integers(0, 128, (3, 3, 10))) for _ in range(12)]
+    found, m, s = attention.train(weights, batches, 0.01), dict.fromkeys(weights, 0), dict.fromkeys(weights, 0)
+    for t, batch in enumerate(batches, 1):
+        for n, g in attention.gradient(weights, *batch).items():
+            m[n], s[n] = 0.9 * m[n] + 0.1 * g, 0.99 * s[n] + 0.01 * g * g
+            step = m[n] / (1 - 0.9 ** t) / (np.sqrt(s[n]) + 1e-8) * np.sqrt(1 - 0.99 ** t)
+            weights[n] = weights[n] - 0.01 * min(1, t / 10) * step
+    assert all(found[n] == pytest.approx(weights[n], abs=1e-6) for n in weights)
+
+
 def test_windows_score_each_id_once():
     for n in (1, 8, 63, 64, 65, 500):
         _, _, targets, counted = attention.windows(np.arange(n), 999)
