@@ -18,6 +18,7 @@ import base64
 import math
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from poolscope.llm.attention import GROUP, WINDOW, Weights, keep_memory, log_probabilities, new_weights, train, windows
 from poolscope.llm.encoding import WordCache
 from poolscope.llm.hashing import batch_words
-from poolscope.llm.tables import slices, stored
+from poolscope.llm.tables import brief_shuffles, slices, stored, stored_meanwhile
 
 #: Ranks of the vocabulary in use: the single bytes and the first merges.
 RANKS = 2047
@@ -109,7 +110,8 @@ def training_windows(documents: DataFrame, ranks: str) -> DataFrame:
     """All windows of all texts, mixed and packed in batches of ``BATCH``; ``batch`` numbers them.
 
     A window is stored as its ids and the two before its first target, with a bit for each
-    target that counts.
+    target that counts. The ids are compressed here, since they are kept on disk and then
+    shuffled, and the usual codecs of both hardly shorten them.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
@@ -124,7 +126,7 @@ def training_windows(documents: DataFrame, ranks: str) -> DataFrame:
             groups = [order[at:at + BATCH] for at in range(0, len(order), BATCH)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part << 33 | number + k for k in range(len(groups))], pa.int64()),
-                 pa.array([ids[g].tobytes() for g in groups], pa.binary()),
+                 pa.array([pa.compress(ids[g].tobytes(), "zstd", asbytes=True) for g in groups], pa.binary()),
                  pa.array([counts[g].tobytes() for g in groups], pa.binary())], ["batch", "ids", "counts"])
             number += len(groups)
 
@@ -144,8 +146,9 @@ def training_windows(documents: DataFrame, ranks: str) -> DataFrame:
 
 def unpacked(ids: bytes, counts: bytes) -> tuple[np.ndarray, ...]:
     """A stored batch in the form that ``windows`` returns."""
-    x = np.frombuffer(ids, np.int16).reshape(-1, WINDOW + 2).astype(np.int64)
     counted = np.unpackbits(np.frombuffer(counts, np.uint8)).reshape(-1, WINDOW).astype(bool)
+    size = len(counted) * (WINDOW + 2) * np.dtype(np.int16).itemsize
+    x = np.frombuffer(pa.decompress(ids, size, "zstd"), np.int16).reshape(-1, WINDOW + 2).astype(np.int64)
     return x[:, 1:-1], x[:, :-2], x[:, 2:], counted
 
 
@@ -156,23 +159,38 @@ def fit_attention(documents: DataFrame, ranks: str) -> Weights:
     round's mean and takes one step for each of its batches. The number of parts follows
     the number of batches, so a part's work stays the same however large the corpus is.
     Only a corpus too small for ``ROUNDS * STEPS`` steps is gone over again. Spark does
-    the averaging, and one model comes back.
+    the averaging, and one model comes back. A task trains many parts and adds up their
+    weights, so what is shuffled for the mean grows with the cluster, not with the corpus.
+    The windows and what a round shuffles are removed from disk once they are used.
     """
+    with brief_shuffles(documents.sparkSession), stored_meanwhile(training_windows(documents, ranks), "training-windows") as batches:
+        return _fit(batches)
+
+
+def _fit(batches: DataFrame) -> Weights:
+    """The model trained on stored batches of windows."""
     weights = new_weights(IDS)
     names = list(weights)
-    batches = stored(training_windows(documents, ranks), "training-windows")
     count = batches.count()
     few, parts = count < ROUNDS * STEPS, max(1, count // (ROUNDS * STEPS))
     place = F.pmod(F.xxhash64("batch"), F.lit(ROUNDS * parts))
-
-    def learner(start: Weights, turn: int) -> Callable[[pa.Table], pa.Table]:
-        def learn(table: pa.Table) -> pa.Table:
-            table = table.sort_by("batch")
-            ids, counts = table.column("ids"), table.column("counts")
-            steps = np.arange(turn * STEPS, (turn + 1) * STEPS) % len(ids) if few else np.arange(len(ids))
-            learned = train(start, (unpacked(ids[i].as_buffer(), counts[i].as_buffer()) for i in steps.tolist()), 0.01 * 0.5 ** turn)
-            return pa.table({"name": pa.array(range(len(names)), pa.int32()),
-                             "weights": pa.array([learned[n].astype(np.float32).tobytes() for n in names], pa.binary())})
+    tasks = min(parts, 3 * batches.sparkSession.sparkContext.defaultParallelism)
+
+    def learner(start: Weights, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def learn(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, n = {name: np.zeros(start[name].shape) for name in names}, 0
+            rows = (row for table in tables for row in zip(table["part"].to_pylist(), table["ids"], table["counts"], strict=True))
+            for _, part in groupby(rows, lambda row: row[0]):
+                if few:
+                    again = list(part)
+                    part = (again[step % len(again)] for step in range(turn * STEPS, (turn + 1) * STEPS))
+                learned = train(start, (unpacked(ids.as_buffer(), counts.as_buffer()) for _, ids, counts in part), 0.01 * 0.5 ** turn)
+                for name in names:
+                    total[name] += learned[name]
+                n += 1
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(names)), pa.int32()), pa.array([total[name].tobytes() for name in names]),
+                                                  pa.array([n] * len(names))], ["name", "weights", "n"])
         return learn
 
     def mean(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,14 +198,15 @@ def fit_attention(documents: DataFrame, ranks: str) -> Weights:
         for table in tables:
             name = table.column("name")[:1]
             for row in table.column("weights"):
-                total, n = total + np.frombuffer(row.as_buffer(), np.float32).astype(np.float64), n + 1
+                total = total + np.frombuffer(row.as_buffer())
+            n += sum(table.column("n").to_pylist())
         yield pa.RecordBatch.from_arrays([name, pa.array([(total / n).astype(np.float32).tobytes()])], ["name", "weights"])
 
     for turn in range(ROUNDS):
         own = batches if few else batches.where(place % ROUNDS == turn)
         part = F.lit(0) if few else F.floor(place / ROUNDS)
-        rows = (own.withColumn("part", part.cast("int")).repartitionById(parts, "part")
-                .groupBy("part").applyInArrow(learner(weights, turn), "name int, weights binary")
+        rows = (own.withColumn("part", part.cast("int")).repartitionById(tasks, F.col("part") % tasks)
+                .sortWithinPartitions("part", "batch").mapInArrow(learner(weights, turn), "name int, weights binary, n long")
                 .groupBy("name").applyInArrow(mean, "name int, weights binary").collect())
         weights = weights | {names[r["name"]]: np.frombuffer(r["weights"], np.float32).reshape(weights[names[r["name"]]].shape)
                              for r in rows}
@@ -240,7 +259,8 @@ def score_texts(documents: DataFrame, training: Column, ranks: str) -> DataFrame
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     learned = rows.where("training")
-    counts = stored(count_words(learned), "word-counts")
+    with brief_shuffles(documents.sparkSession):
+        counts = stored(count_words(learned), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     size, floor = total["n"], total["n"] + total["v"] + 1
     common = counts.where(F.col("n") * COMMON >= size).orderBy("word").toPandas()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope.plans.store import _fs
 from poolscope.session import fresh_folder
 
 #: The six ASCII white-space characters that separate words and pad lines.
@@ -29,6 +31,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As ``stored``, but the new folder is removed at the end of the block."""
+    spark, path = df.sparkSession, fresh_folder(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, made = _fs(spark, path)
+        fs.delete(made, True)
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query of the block as soon as it ends.
+
+    Otherwise they stay until the JVM next collects garbage, so those of many queries add up.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def columns_only(df: DataFrame, *names: str) -> DataFrame:
     """The named columns, whatever else ``df`` holds."""
     return df.select(*(F.col(f"`{n}`") for n in names))

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -364,6 +365,41 @@ def test_every_id_trains_once(spark):
     assert trained == texts and trained[end] == len(ODD)
 
 
+def test_training_averages_all_parts_and_leaves_no_files(spark, monkeypatch):
+    """Many parts share a task; the model is still the mean over parts, each trained on its own."""
+    path = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    for name, value in (("ROUNDS", 2), ("STEPS", 2), ("BATCH", 4)):
+        monkeypatch.setattr(scoring, name, value)
+    data = spark.createDataFrame([(" ".join(f"word{i * k % 9973}" for k in range(99)),) for i in range(200)], "text string").coalesce(1)
+    windows = scoring.training_windows(data, path)
+    rows = windows.withColumn("place", F.expr(f"pmod(xxhash64(batch), {windows.count() // 4 * 2})")).orderBy("batch").collect()
+    expected = attention.new_weights(scoring.IDS)
+    for turn in range(2):
+        parts = {}
+        for row in rows:
+            if row.place % 2 == turn:
+                parts.setdefault(row.place, []).append(scoring.unpacked(row.ids, row.counts))
+        learned = [attention.train(expected, part, 0.01 * 0.5 ** turn) for part in parts.values()]
+        expected = {n: np.mean([w[n] for w in learned], 0) for n in expected}
+    assert len(learned) > 3 * spark.sparkContext.defaultParallelism
+
+    folders = [spark.conf.get("spark.checkpoint.dir"),
+               *spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+
+    def kept():
+        files = [os.path.join(at, f) for folder in folders for at, _, own in os.walk(folder) for f in own]
+        return {f for f in files if "training-windows" in f or os.path.basename(f).startswith("shuffle_")}
+
+    before = kept()
+    found = scoring.fit_attention(data, path)
+    assert all(found[n] == pytest.approx(expected[n], rel=1e-3, abs=1e-4) for n in expected)
+    for _ in range(50):  # executors remove files in the background
+        if kept() <= before:
+            break
+        time.sleep(0.1)
+    assert kept() <= before
+
+
 def test_rare_words_count_like_common_ones(spark, monkeypatch):
     path = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     data, training = odd_rows(spark).where("doc_id <> 13"), F.col("doc_id") % 2 == 0
